@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelshock.plans import analytics, gold, silver
+from panelshock.plans import analytics, audits, files, gold, models, reports, silver
 from panelshock.sources import tables
 
 
@@ -101,3 +101,202 @@ def shock_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.shock_summary(_daily(spark, data_dir))
+
+
+def lag_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.lag_significance(_daily(spark, data_dir))
+
+
+def lag_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.lag_regression(_daily(spark, data_dir))
+
+
+def signal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.signal_forecast(_daily(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reports
+
+
+def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_correlations(analytics.item_correlation(_panel(spark, data_dir)))
+
+
+def top_shock_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_shock_regions(analytics.shock_summary(_daily(spark, data_dir)))
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.preview_rows(_daily(spark, data_dir))
+
+
+def top_shock_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_shock_days(_daily(spark, data_dir))
+
+
+def largest_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.largest_price_moves(_panel(spark, data_dir))
+
+
+def region_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.region_series(_daily(spark, data_dir))
+
+
+def yearly_shock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.yearly_shock_summary(_daily(spark, data_dir))
+
+
+def monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_panel(_daily(spark, data_dir))
+
+
+def monthly_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_correlation(reports.monthly_panel(_daily(spark, data_dir)))
+
+
+def item_shock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.item_shock_summary(_panel(spark, data_dir))
+
+
+def shock_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.shock_contribution(_panel(spark, data_dir))
+
+
+def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rolling_volatility(_panel(spark, data_dir))
+
+
+def region_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.region_volatility(_daily(spark, data_dir))
+
+
+def national_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.national_price_index(_prices(spark, data_dir))
+
+
+def region_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.region_comovement(_daily(spark, data_dir))
+
+
+def item_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.item_pair_correlation(_panel(spark, data_dir))
+
+
+def approx_shock_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_shock_quantiles(_daily(spark, data_dir))
+
+
+def approx_item_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_item_price_quantiles(_prices(spark, data_dir))
+
+
+def shock_event_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.shock_event_response(_daily(spark, data_dir))
+
+
+def dashboard_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    panel = _panel(spark, data_dir)
+    daily = gold.region_daily(panel)
+    return reports.dashboard_feeds(
+        analytics.best_lag(analytics.lag_profile(daily)),
+        analytics.item_correlation(panel),
+        analytics.shock_summary(daily),
+    )
+
+
+# ---------------------------------------------------------------- raw-data audits
+
+
+def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver.workbook_cells(tables.price_cells(spark, data_dir))
+
+
+def anchor_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver.anchor_table(tables.trend_rows(spark, data_dir))
+
+
+def daily_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver.daily_rows(tables.trend_rows(spark, data_dir)).select("region", "day", "signal_raw")
+
+
+def item_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.item_label_audit(tables.price_cells(spark, data_dir))
+
+
+def day_label_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.day_label_parse(tables.price_cells(spark, data_dir))
+
+
+def price_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.price_text_parse(tables.price_cells(spark, data_dir))
+
+
+def unparsed_price_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.unparsed_price_cells(tables.price_cells(spark, data_dir))
+
+
+def duplicate_price_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.duplicate_price_keys(tables.price_cells(spark, data_dir))
+
+
+def series_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.series_bounds(tables.price_cells(spark, data_dir))
+
+
+def calendar_densify(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.calendar_densify(tables.price_cells(spark, data_dir))
+
+
+def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.forward_fill(tables.price_cells(spark, data_dir))
+
+
+def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.series_coverage(tables.price_cells(spark, data_dir))
+
+
+def yearly_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.yearly_price_summary(tables.price_cells(spark, data_dir))
+
+
+def signal_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.signal_overlap_audit(tables.trend_rows(spark, data_dir))
+
+
+def anchor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.anchor_gaps(tables.trend_rows(spark, data_dir))
+
+
+def signal_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.signal_gaps(_signals(spark, data_dir))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.quality_report({"price_silver": _prices(spark, data_dir), "signal_silver": _signals(spark, data_dir)})
+
+
+# ---------------------------------------------------------------- landing log
+
+
+def region_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return files.region_folder_scan(tables.landed_files(spark, data_dir))
+
+
+def file_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return files.file_roles(tables.landed_files(spark, data_dir))
+
+
+def csv_header_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return files.csv_header_dialects(tables.landed_files(spark, data_dir))
+
+
+def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return files.late_file_report(
+        tables.landed_files(spark, data_dir), tables.price_cells(spark, data_dir), tables.trend_rows(spark, data_dir)
+    )
+
+
+def region_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return files.region_freshness(
+        tables.landed_files(spark, data_dir), tables.price_cells(spark, data_dir), tables.trend_rows(spark, data_dir)
+    )

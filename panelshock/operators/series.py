@@ -29,6 +29,7 @@ def densify(
     value: str,
     fill: str = FILL_NONE,
     day: str = "day",
+    also: dict[str, str] | None = None,
 ) -> DataFrame:
     """Expands each series to every calendar day from its first to its last day.
 
@@ -42,6 +43,9 @@ def densify(
     - ``both``: forward, then leading NULLs take the series' first known value.
       A series without any value stays NULL.
 
+    ``also`` maps extra output column names to fill modes, so several fills
+    come out of the same pass.
+
     Instead of joining a generated calendar back to the data, each row spans
     the days up to the next row (``lead``) and is exploded, so the data is
     shuffled once, on the keys only.
@@ -73,18 +77,21 @@ def densify(
         forward.alias("_forward"),
         first_known.alias("_first"),
     )
-    if fill == FILL_NONE:
-        filled: Column = F.when(F.col(day) == F.col("_from"), F.col("_own"))
-    elif fill == FILL_FORWARD:
-        filled = F.col("_forward")
-    elif fill == FILL_BOTH:
-        filled = F.coalesce(F.col("_forward"), F.col("_first"))
-    else:
-        raise ValueError(f"unknown fill mode: {fill}")
-
-    return spans.select(
+
+    def filled(mode: str) -> Column:
+        if mode == FILL_NONE:
+            return F.when(F.col(day) == F.col("_from"), F.col("_own"))
+        if mode == FILL_FORWARD:
+            return F.col("_forward")
+        if mode == FILL_BOTH:
+            return F.coalesce(F.col("_forward"), F.col("_first"))
+        raise ValueError(f"unknown fill mode: {mode}")
+
+    outputs = {value: fill, **(also or {})}
+    exploded = spans.select(
         *keys, F.explode(F.sequence(F.col("_from"), F.col("_to"))).alias(day), "_from", "_own", "_forward", "_first"
-    ).select(*keys, day, filled.alias(value))
+    )
+    return exploded.select(*keys, day, *[filled(mode).alias(name) for name, mode in outputs.items()])
 
 
 def relative_change(df: DataFrame, keys: Sequence[str], value: str, out: str, day: str = "day") -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelshock.plans import analytics, audits, files, gold, models, reports, silver
+from panelshock.plans import analytics, audits, files, gold, models, refresh, reports, silver
+from panelshock.session import new_work_dir
 from panelshock.sources import tables
 
 
@@ -300,3 +301,12 @@ def region_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.region_freshness(
         tables.landed_files(spark, data_dir), tables.price_cells(spark, data_dir), tables.trend_rows(spark, data_dir)
     )
+
+
+# ---------------------------------------------------------------- stored layers
+
+
+def layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuilds all layers under a new folder in the session's checkpoint folder."""
+    root = new_work_dir(spark, "layers")
+    return refresh.layer_refresh(spark, tables.price_cells(spark, data_dir), tables.trend_rows(spark, data_dir), root)

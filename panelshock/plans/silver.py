@@ -128,13 +128,14 @@ def anchor_table(rows: DataFrame) -> DataFrame:
     return grouped.select("region", "month", F.when(F.col("_n") > 1, repeated).otherwise(F.col("_anchor")).alias("anchor"))
 
 
-def signal_silver(rows: DataFrame) -> DataFrame:
+def signal_silver(rows: DataFrame, require_anchor_file: bool = True) -> DataFrame:
     """One row per (region, day) present in the daily exports; missing days stay missing.
 
     signal_raw is the mean of the day's non-NULL values across all files, each
     repeated row counting; anchor is the region-month's anchor (NULL if none);
     signal = signal_raw * anchor / 100, not clipped. A region with daily rows but
-    no anchor file fails the job, as does a repeated anchor month.
+    no anchor file fails the job (unless ``require_anchor_file`` is off, as while
+    files are still arriving), as does a repeated anchor month.
     """
     merged = (
         daily_rows(rows)
@@ -147,7 +148,8 @@ def signal_silver(rows: DataFrame) -> DataFrame:
     anchored_regions = anchor_rows(rows).select("region").distinct().withColumn("_has_anchor", F.lit(True))
     no_anchor_file = F.raise_error(F.concat(F.lit("region has daily exports but no anchor file: "), F.col("region")))
     joined = merged.join(anchors, ["region", "month"], "left").join(anchored_regions, "region", "left")
-    signal = F.when(F.col("_has_anchor").isNull(), no_anchor_file).otherwise(
+    missing = F.col("_has_anchor").isNull() & F.lit(require_anchor_file)
+    signal = F.when(missing, no_anchor_file).otherwise(
         F.col("signal_raw") * F.col("anchor") / F.lit(100.0)
     )
     return joined.select("day", "month", "region", "signal_raw", "anchor", signal.cast("double").alias("signal"))

@@ -27,33 +27,36 @@ def lag_regression(daily: DataFrame, max_lag: int = 7) -> DataFrame:
     return fit_long(lagged, ["region"], features, "signal", "region string")
 
 
-FORECAST_FEATURES = ("signal_now", "signal_week", "shock_now", "shock_week")
+RECENT_SHOCK_DAYS = 7
+FORECAST_FEATURES = ("signal_now", "signal_week", *[f"shock_lag_{j}" for j in range(RECENT_SHOCK_DAYS)])
 
 
-def _forecast_features(daily: DataFrame, week: int = 7) -> DataFrame:
+def _forecast_features(daily: DataFrame, horizon: int) -> DataFrame:
     w = series_window(["region"])
-    trailing = w.rowsBetween(-(week - 1), Window.currentRow)
+    trailing = w.rowsBetween(-(RECENT_SHOCK_DAYS - 1), Window.currentRow)
+    shock = F.coalesce(F.col("shock_index"), F.lit(0.0))
     return daily.select(
         "region",
         "day",
         F.col("signal").alias("signal_now"),
         F.avg("signal").over(trailing).alias("signal_week"),
-        F.col("shock_index").alias("shock_now"),
-        F.avg("shock_index").over(trailing).alias("shock_week"),
+        *[(shock if j == 0 else F.lag(shock, j).over(w)).alias(f"shock_lag_{j}") for j in range(RECENT_SHOCK_DAYS)],
         F.row_number().over(w.orderBy(F.col("day").desc())).alias("_from_end"),
-        *[F.lead("signal", h).over(w).alias(f"_target_{h}") for h in range(1, 15)],
+        *[F.lead("signal", h).over(w).alias(f"_target_{h}") for h in range(1, horizon + 1)],
     )
 
 
 def signal_forecast(daily: DataFrame, horizon: int = 14) -> DataFrame:
     """Forecast of each region's signal 1..horizon days past its last day.
 
-    One direct linear model per (region, horizon h) predicts the signal h rows ahead
-    from today's signal and shock index and their trailing 7-day means; it is fitted
-    on the region's own history and applied to its last row. ``fit_rmse`` is the
-    in-sample error of that model, ``train_rows`` its usable rows.
+    One direct linear model per (region, horizon h) predicts the signal h rows
+    ahead from today's signal, its trailing 7-day mean and the shock index of
+    each of the last 7 days (a missing shock counts as no change). It is fitted
+    on the region's own history with distributed sums and applied to the
+    region's last row. ``fit_rmse`` is the in-sample error, ``train_rows`` the
+    usable rows.
     """
-    feats = _forecast_features(daily)
+    feats = _forecast_features(daily, horizon)
     stacked = feats.select(
         "region",
         *FORECAST_FEATURES,

@@ -18,13 +18,11 @@ ROLE_ANCHOR = "anchor"
 ROLE_IGNORED = "ignored"
 
 
-def _parts(path) -> Column:
-    return F.split(as_column(path), "/")
-
-
 def is_two_level(path) -> Column:
-    """True when the path has exactly two slashes."""
-    return F.size(_parts(path)) == 3
+    """True when the path has exactly two slashes: cutting at the second slash
+    shortens it, cutting at a third does not."""
+    p = as_column(path)
+    return (F.substring_index(p, "/", 2) != p) & (F.substring_index(p, "/", 3) == p)
 
 
 def root_of(path) -> Column:
@@ -34,7 +32,7 @@ def root_of(path) -> Column:
 
 def region_of(path) -> Column:
     """The folder name, or NULL when the path is not exactly ``root/region/file``."""
-    return F.when(is_two_level(path), _parts(path).getItem(1))
+    return F.when(is_two_level(path), F.substring_index(F.substring_index(as_column(path), "/", 2), "/", -1))
 
 
 def file_name_of(path) -> Column:

@@ -31,7 +31,7 @@ def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.region_daily(_panel(spark, data_dir))
+    return gold.region_daily_from_prices(_prices(spark, data_dir), _signals(spark, data_dir))
 
 
 # ---------------------------------------------------------------- silver and gold

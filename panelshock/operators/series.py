@@ -44,7 +44,9 @@ def densify(
       A series without any value stays NULL.
 
     ``also`` maps extra output column names to fill modes, so several fills
-    come out of the same pass.
+    come out of the same pass. Rows whose day is NULL add no days and lend no
+    value, so callers need not filter them first (a filter on a parsed day would
+    be pushed below the shuffle and parse the text twice).
 
     Instead of joining a generated calendar back to the data, each row spans
     the days up to the next row (``lead``) and is exploded, so the data is
@@ -65,7 +67,7 @@ def densify(
     last_day = F.when(next_day == F.col(day), repeated).otherwise(
         F.coalesce(F.date_sub(next_day, 1), F.col(day))
     )
-    own = F.col(value).cast("double")
+    own = F.when(F.col(day).isNotNull(), F.col(value).cast("double"))
     forward = F.last(own, ignorenulls=True).over(upto)
     first_known = F.first(own, ignorenulls=True).over(whole)
 

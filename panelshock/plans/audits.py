@@ -20,6 +20,7 @@ from panelshock.plans.silver import (
     anchor_table,
     daily_rows,
     kept_price_cells,
+    parsed_price_cells,
     workbook_cells,
 )
 
@@ -96,7 +97,7 @@ def series_bounds(cells: DataFrame, items: Sequence[str] = ALLOWED_ITEMS) -> Dat
 
 
 def _series_cells(cells: DataFrame, items: Sequence[str]) -> DataFrame:
-    return kept_price_cells(cells, items).select("region", "item", "day", "price")
+    return parsed_price_cells(cells, items).select("region", "item", "day", "price")
 
 
 def calendar_densify(cells: DataFrame, items: Sequence[str] = ALLOWED_ITEMS) -> DataFrame:

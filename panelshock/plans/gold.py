@@ -9,16 +9,30 @@ from panelshock.operators.series import relative_change
 from panelshock.plans.silver import SERIES_KEYS
 
 
+def price_shocks(prices: DataFrame) -> DataFrame:
+    """Adds ``shock = (price - p) / p`` with ``p`` the previous day's price of the same
+    series: NULL on the first day, for NULL prices or when p is 0."""
+    return relative_change(prices, SERIES_KEYS, "price", "shock")
+
+
 def shock_panel(prices: DataFrame, signals: DataFrame) -> DataFrame:
-    """One row per price panel row: ``shock = (price - p) / p`` with ``p`` the previous
-    day's price of the same series (NULL on the first day, for NULL prices or p = 0),
-    plus the region's same-day signal. Days with a signal but no price are dropped."""
-    shocks = relative_change(prices, SERIES_KEYS, "price", "shock")
-    return shocks.join(signals.select("region", "day", "signal"), ["region", "day"], "left").select(
+    """One row per price panel row with its shock and the region's same-day signal.
+    Days with a signal but no price are dropped."""
+    return price_shocks(prices).join(signals.select("region", "day", "signal"), ["region", "day"], "left").select(
         "day", "region", "item", "price", "shock", "signal"
     )
 
 
+def region_daily_from_prices(prices: DataFrame, signals: DataFrame) -> DataFrame:
+    """The same table as ``region_daily(shock_panel(prices, signals))``, planned cheaper:
+    the shocks are reduced to one row per region-day first, and the signal is joined
+    to that table, which is smaller than the panel by the number of items."""
+    index = price_shocks(prices).groupBy("region", "day").agg(F.avg(F.abs("shock")).alias("shock_index"))
+    return index.join(signals.select("region", "day", "signal"), ["region", "day"], "left").select(
+        "day", "region", "shock_index", "signal"
+    )
+
+
 def region_daily(panel: DataFrame) -> DataFrame:
     """One row per (region, day): the unweighted mean of the items' absolute shocks
     (NULL shocks skipped) and the day's signal, which is equal on all of its rows."""

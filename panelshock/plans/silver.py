@@ -21,6 +21,8 @@ from panelshock.functions.parsing import (
     month_start,
     price_number,
     strict_iso_date,
+    with_day,
+    with_price,
 )
 from panelshock.operators.series import FILL_BOTH, densify
 
@@ -49,21 +51,20 @@ def kept_price_cells(cells: DataFrame, items: Sequence[str] = ALLOWED_ITEMS) ->
     and day labels that parse to a date.
 
     Columns: region, file_name, item, day, cell_text, price (parsed, NULL when not a number).
-    The label and root tests are pushed into the Parquet scan.
+    The label and root tests are pushed into the Parquet scan. The cells are then
+    hash-partitioned by series, which the series windows need anyway, so the text
+    parsing runs spread over the shuffle partitions instead of the input splits.
     """
+    return parsed_price_cells(cells, items).where(F.col("day").isNotNull())
+
+
+def parsed_price_cells(cells: DataFrame, items: Sequence[str] = ALLOWED_ITEMS) -> DataFrame:
+    """As :func:`kept_price_cells`, but cells whose day label does not parse are kept
+    with a NULL day, for operators that skip them themselves."""
     kept = cells.where(F.col("item_label").isin(list(items)))
-    return (
-        workbook_cells(kept)
-        .select(
-            "region",
-            "file_name",
-            "item",
-            day_label_date("day_text").alias("day"),
-            F.col("price_text").alias("cell_text"),
-            price_number("price_text").alias("price"),
-        )
-        .where(F.col("day").isNotNull())
-    )
+    spread = workbook_cells(kept).repartition(*SERIES_KEYS)
+    parsed = with_price(with_day(spread, "day_text", "day"), "price_text", "price")
+    return parsed.select("region", "file_name", "item", "day", F.col("price_text").alias("cell_text"), "price")
 
 
 def price_silver(cells: DataFrame, items: Sequence[str] = ALLOWED_ITEMS) -> DataFrame:
@@ -71,7 +72,7 @@ def price_silver(cells: DataFrame, items: Sequence[str] = ALLOWED_ITEMS) -> Data
     series' first to last parsed day. A day's price is its own, else the latest
     earlier one, else the earliest later one; NULL when the series has none.
     A repeated (region, item, day) fails the job."""
-    kept = kept_price_cells(cells, items).select("region", "item", "day", "price")
+    kept = parsed_price_cells(cells, items).select("region", "item", "day", "price")
     return densify(kept, SERIES_KEYS, "price", fill=FILL_BOTH).select("day", "item", "price", "region")
 
 
@@ -137,11 +138,15 @@ def signal_silver(rows: DataFrame, require_anchor_file: bool = True) -> DataFram
     no anchor file fails the job (unless ``require_anchor_file`` is off, as while
     files are still arriving), as does a repeated anchor month.
     """
+    # Rows without a day are dropped after the merge, through an aggregate flag: a
+    # filter on the parsed day itself would be pushed down into the scan and parse
+    # every row there, before the rows are spread over the cores.
     merged = (
         daily_rows(rows)
-        .where(F.col("day").isNotNull())
         .groupBy("region", "day")
-        .agg(F.avg("signal_raw").alias("signal_raw"))
+        .agg(F.avg("signal_raw").alias("signal_raw"), F.max(F.col("day").isNotNull()).alias("_dated"))
+        .where(F.col("_dated"))
+        .drop("_dated")
         .withColumn("month", month_start("day"))
     )
     anchors = anchor_table(rows)

@@ -11,7 +11,6 @@ mixes rows of two runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 # Column order and types of every stored table.
 SCHEMAS: dict[str, str] = {
@@ -41,24 +40,35 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def schema_of(name: str) -> T.StructType:
-    return T._parse_datatype_string(SCHEMAS[name])
+def schema_of(name: str) -> str:
+    """The table's schema as a DDL string."""
+    return SCHEMAS[name]
+
+
+def columns_of(name: str) -> list[str]:
+    return [field.strip().split(" ")[0] for field in SCHEMAS[name].split(",")]
+
+
+def _by_region(df: DataFrame, name: str) -> DataFrame:
+    """One task per region writes its folder, so each region is one file. Every
+    stored layer holds at most (items x calendar days) rows per region, so a region
+    is bounded whatever the raw volume."""
+    return df.select(*columns_of(name)).repartition("region").sortWithinPartitions("region")
 
 
 def write_table(df: DataFrame, root: str, name: str) -> None:
     """Replaces a stored table in full."""
-    columns = [f.name for f in schema_of(name).fields]
-    writer = df.select(*columns).write.mode("overwrite")
     if name in REGION_PARTITIONED:
-        writer = writer.option("partitionOverwriteMode", "static").partitionBy("region")
+        writer = _by_region(df, name).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("region")
+    else:
+        writer = df.select(*columns_of(name)).write.mode("overwrite")
     writer.parquet(table_path(root, name))
 
 
 def write_regions(df: DataFrame, root: str, name: str) -> None:
     """Replaces only the region partitions present in ``df``; other regions stay as they were."""
-    columns = [f.name for f in schema_of(name).fields]
     (
-        df.select(*columns)
+        _by_region(df, name)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("region")
@@ -68,6 +78,4 @@ def write_regions(df: DataFrame, root: str, name: str) -> None:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Reads a stored table with its declared schema and column order."""
-    schema = schema_of(name)
-    df = spark.read.schema(schema).parquet(table_path(root, name))
-    return df.select(*[f.name for f in schema.fields])
+    return spark.read.schema(schema_of(name)).parquet(table_path(root, name)).select(*columns_of(name))

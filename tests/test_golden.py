@@ -138,3 +138,9 @@ def test_shock_summary(layers):
     north, south = summary[("north",)], summary[("south",)]
     assert (round(north["mean_abs_shock"], 6), round(north["max_shock"], 6), north["shock_days"]) == (0.115, 0.3, 3)
     assert (south["mean_abs_shock"], south["max_shock"], south["shock_days"]) == (0.0, 0.0, 0)
+
+
+def test_region_daily_from_prices_equals_panel_route(raw, layers):
+    cells, rows = raw
+    direct = gold.region_daily_from_prices(silver.price_silver(cells, ITEMS), silver.signal_silver(rows))
+    assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, layers[3].collect()))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelshock.config import ALLOWED_ITEMS, PRICE_ROOT, SIGNAL_ROOT
@@ -129,6 +129,38 @@ def anchor_table(rows: DataFrame) -> DataFrame:
     return grouped.select("region", "month", F.when(F.col("_n") > 1, repeated).otherwise(F.col("_anchor")).alias("anchor"))
 
 
+def _merged_trend_rows(rows: DataFrame) -> DataFrame:
+    """Daily values and anchors merged in one pass: one row per (region, kind, date)
+    with the mean and maximum value and the row count, where kind is 'daily' (date
+    is the day) or 'anchor' (date is the month).
+
+    Both kinds come from one scan and one shuffle. The kind and a flag for rows
+    with a date are carried as aggregate outputs, so that selecting one kind
+    afterwards filters the merged rows instead of being pushed back into the scan.
+    """
+    kind = F.when(paths.is_daily_export("file_path"), F.lit("daily")).when(
+        paths.is_anchor_file("file_path"), F.lit("anchor")
+    )
+    classified = _trend_files(rows).select(
+        paths.region_of("file_path").alias("region"), kind.alias("_kind"), "time_text", "value_text"
+    ).where(F.col("_kind").isNotNull())
+    date = F.when(
+        F.col("_kind") == "daily", strict_iso_date("time_text", "search export day")
+    ).otherwise(month_start(iso_date("time_text")))
+    return (
+        classified.select("region", "_kind", date.alias("date"), decimal_number("value_text").alias("value"))
+        .groupBy("region", "_kind", "date")
+        .agg(
+            F.avg("value").alias("mean"),
+            F.max("value").alias("high"),
+            F.count(F.lit(1)).alias("rows"),
+            F.max("_kind").alias("kind"),
+            F.max(F.col("date").isNotNull()).alias("dated"),
+        )
+        .select("region", "kind", "date", "mean", "high", "rows", "dated")
+    )
+
+
 def signal_silver(rows: DataFrame, require_anchor_file: bool = True) -> DataFrame:
     """One row per (region, day) present in the daily exports; missing days stay missing.
 
@@ -137,24 +169,39 @@ def signal_silver(rows: DataFrame, require_anchor_file: bool = True) -> DataFram
     signal = signal_raw * anchor / 100, not clipped. A region with daily rows but
     no anchor file fails the job (unless ``require_anchor_file`` is off, as while
     files are still arriving), as does a repeated anchor month.
+
+    Plan: one scan and one partially aggregated shuffle merge all rows per
+    (region, kind, date); the anchors reach the days through windows over the
+    merged rows (by region-month, then by region on the same partitioning), so
+    there is no join and the raw rows are read once.
     """
-    # Rows without a day are dropped after the merge, through an aggregate flag: a
-    # filter on the parsed day itself would be pushed down into the scan and parse
-    # every row there, before the rows are spread over the cores.
-    merged = (
-        daily_rows(rows)
-        .groupBy("region", "day")
-        .agg(F.avg("signal_raw").alias("signal_raw"), F.max(F.col("day").isNotNull()).alias("_dated"))
-        .where(F.col("_dated"))
-        .drop("_dated")
-        .withColumn("month", month_start("day"))
+    merged = _merged_trend_rows(rows).withColumn("month", month_start("date"))
+    is_anchor = F.col("kind") == "anchor"
+    dated_anchor = is_anchor & F.col("dated")
+    by_month = Window.partitionBy("region", "month")
+    by_region = Window.partitionBy("region")
+    repeated = F.raise_error(
+        F.concat(F.lit("repeated anchor month: "), F.col("region"), F.lit(" "), F.col("month").cast("string"))
     )
-    anchors = anchor_table(rows)
-    anchored_regions = anchor_rows(rows).select("region").distinct().withColumn("_has_anchor", F.lit(True))
+    # The repeat check runs inside a window aggregate over all of the region's merged
+    # rows, anchors included, and feeds the anchor column, so it is neither pruned
+    # nor skipped for months that have no daily rows.
+    region_checked = F.max(F.when(dated_anchor & (F.col("rows") > 1), repeated).otherwise(F.lit(False))).over(by_region)
+    anchored = merged.select(
+        "*",
+        F.max(F.when(dated_anchor, F.col("high"))).over(by_month).alias("_anchor"),
+        F.max(is_anchor).over(by_region).alias("_has_anchor"),
+        region_checked.alias("_repeated"),
+    ).withColumn("anchor", F.when(F.col("_repeated"), F.lit(None)).otherwise(F.col("_anchor")))
+    days = anchored.where((F.col("kind") == "daily") & F.col("dated"))
     no_anchor_file = F.raise_error(F.concat(F.lit("region has daily exports but no anchor file: "), F.col("region")))
-    joined = merged.join(anchors, ["region", "month"], "left").join(anchored_regions, "region", "left")
-    missing = F.col("_has_anchor").isNull() & F.lit(require_anchor_file)
-    signal = F.when(missing, no_anchor_file).otherwise(
-        F.col("signal_raw") * F.col("anchor") / F.lit(100.0)
+    missing = ~F.col("_has_anchor") & F.lit(require_anchor_file)
+    signal = F.when(missing, no_anchor_file).otherwise(F.col("mean") * F.col("anchor") / F.lit(100.0))
+    return days.select(
+        F.col("date").alias("day"),
+        "month",
+        "region",
+        F.col("mean").alias("signal_raw"),
+        "anchor",
+        signal.cast("double").alias("signal"),
     )
-    return joined.select("day", "month", "region", "signal_raw", "anchor", signal.cast("double").alias("signal"))

@@ -24,6 +24,19 @@ SCHEMAS: dict[str, str] = {
     "shock_summary": "region string, mean_abs_shock double, max_shock double, shock_days bigint",
 }
 
+# Key columns of each table; files are sorted by them, so Parquet min/max statistics
+# let a reader skip row groups outside a day range.
+KEYS: dict[str, tuple[str, ...]] = {
+    "price_silver": ("region", "item", "day"),
+    "signal_silver": ("region", "day"),
+    "shock_panel": ("region", "item", "day"),
+    "region_daily": ("region", "day"),
+    "lag_profile": ("region", "lag_days"),
+    "best_lag": ("region",),
+    "item_correlation": ("region", "item"),
+    "shock_summary": ("region",),
+}
+
 # Tables whose rows each belong to one region, stored one folder per region.
 REGION_PARTITIONED = (
     "price_silver",
@@ -53,7 +66,7 @@ def _by_region(df: DataFrame, name: str) -> DataFrame:
     """One task per region writes its folder, so each region is one file. Every
     stored layer holds at most (items x calendar days) rows per region, so a region
     is bounded whatever the raw volume."""
-    return df.select(*columns_of(name)).repartition("region").sortWithinPartitions("region")
+    return df.select(*columns_of(name)).repartition("region").sortWithinPartitions(*KEYS[name])
 
 
 def write_table(df: DataFrame, root: str, name: str) -> None:

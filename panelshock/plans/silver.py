@@ -131,12 +131,13 @@ def anchor_table(rows: DataFrame) -> DataFrame:
 
 def _merged_trend_rows(rows: DataFrame) -> DataFrame:
     """Daily values and anchors merged in one pass: one row per (region, kind, date)
-    with the mean and maximum value and the row count, where kind is 'daily' (date
-    is the day) or 'anchor' (date is the month).
+    with the mean and maximum value and the row count; ``is_anchor`` tells anchor
+    rows (date is the month) from daily rows (date is the day).
 
     Both kinds come from one scan and one shuffle. The kind and a flag for rows
     with a date are carried as aggregate outputs, so that selecting one kind
     afterwards filters the merged rows instead of being pushed back into the scan.
+    Both are booleans, which keeps the aggregate a hash aggregate.
     """
     kind = F.when(paths.is_daily_export("file_path"), F.lit("daily")).when(
         paths.is_anchor_file("file_path"), F.lit("anchor")
@@ -154,10 +155,10 @@ def _merged_trend_rows(rows: DataFrame) -> DataFrame:
             F.avg("value").alias("mean"),
             F.max("value").alias("high"),
             F.count(F.lit(1)).alias("rows"),
-            F.max("_kind").alias("kind"),
+            F.max(F.col("_kind") == "anchor").alias("is_anchor"),
             F.max(F.col("date").isNotNull()).alias("dated"),
         )
-        .select("region", "kind", "date", "mean", "high", "rows", "dated")
+        .select("region", "is_anchor", "date", "mean", "high", "rows", "dated")
     )
 
 
@@ -176,7 +177,7 @@ def signal_silver(rows: DataFrame, require_anchor_file: bool = True) -> DataFram
     there is no join and the raw rows are read once.
     """
     merged = _merged_trend_rows(rows).withColumn("month", month_start("date"))
-    is_anchor = F.col("kind") == "anchor"
+    is_anchor = F.col("is_anchor")
     dated_anchor = is_anchor & F.col("dated")
     by_month = Window.partitionBy("region", "month")
     by_region = Window.partitionBy("region")
@@ -193,7 +194,7 @@ def signal_silver(rows: DataFrame, require_anchor_file: bool = True) -> DataFram
         F.max(is_anchor).over(by_region).alias("_has_anchor"),
         region_checked.alias("_repeated"),
     ).withColumn("anchor", F.when(F.col("_repeated"), F.lit(None)).otherwise(F.col("_anchor")))
-    days = anchored.where((F.col("kind") == "daily") & F.col("dated"))
+    days = anchored.where(~F.col("is_anchor") & F.col("dated"))
     no_anchor_file = F.raise_error(F.concat(F.lit("region has daily exports but no anchor file: "), F.col("region")))
     missing = ~F.col("_has_anchor") & F.lit(require_anchor_file)
     signal = F.when(missing, no_anchor_file).otherwise(F.col("mean") * F.col("anchor") / F.lit(100.0))

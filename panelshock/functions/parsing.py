@@ -40,7 +40,7 @@ def decimal_number(c) -> Column:
     """
     text = strip_outer_space(c)
     value = F.when(text.rlike(_DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    return F.when(F.abs(value) != F.lit(float("inf")), value)
 
 
 def price_number(c) -> Column:

@@ -14,7 +14,7 @@ from panelshock.plans.silver import daily_rows, kept_price_cells
 EXPECTED_HEADER = ("Time", "bansos")
 
 # One CSV field: quoted (a doubled quote inside stands for one quote) or bare.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
 
 
 def region_folder_scan(landed: DataFrame) -> DataFrame:

@@ -213,3 +213,23 @@ def test_forward_fill_is_idempotent(spark):
     twice = densify(once, ["region", "item"], "price", fill=FILL_FORWARD)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert [r["price"] for r in once.orderBy("day").collect()] == [None, 5.0, 5.0, 5.0, 5.0]
+
+
+def test_header_dialect_edge_cases(spark):
+    landed = builders.landed_files(
+        spark,
+        [
+            (1, "trends/r/a.csv", 1, dt.datetime(2022, 1, 1), None),
+            (2, "trends/r/b.csv", 1, dt.datetime(2022, 1, 1), '"time","bansos"'),
+            (3, "trends/r/c.csv", 1, dt.datetime(2022, 1, 1), ' "Time" , "bansos" '),
+            (4, "trends/r/d.csv", 1, dt.datetime(2022, 1, 1), '"Time,""bansos"",x"'),
+            (5, "pihps/r/e.xlsx", 1, dt.datetime(2022, 1, 1), None),
+        ],
+    )
+    got = {r["file_path"]: r for r in files.csv_header_dialects(landed).collect()}
+    assert set(got) == {"trends/r/a.csv", "trends/r/b.csv", "trends/r/c.csv", "trends/r/d.csv"}
+    assert (got["trends/r/a.csv"]["dialect"], got["trends/r/a.csv"]["fields"], got["trends/r/a.csv"]["valid"]) == ("other", None, False)
+    assert got["trends/r/b.csv"]["valid"] is False
+    assert (got["trends/r/c.csv"]["dialect"], got["trends/r/c.csv"]["names"]) == ("plain", ["Time", "bansos"])
+    assert (got["trends/r/d.csv"]["dialect"], got["trends/r/d.csv"]["names"]) == ("wrapped", ["Time", "bansos", "x"])
+    assert got["trends/r/d.csv"]["valid"] is False

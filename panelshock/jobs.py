@@ -38,18 +38,22 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free daily price panel per region and commodity, filled from neighbouring days."""
     return _prices(spark, data_dir)
 
 
 def signal_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily search signal per region, overlapping exports merged and scaled by the monthly anchor."""
     return _signals(spark, data_dir)
 
 
 def shock_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-over-day relative price change of every series, with the region's same-day signal."""
     return _panel(spark, data_dir)
 
 
 def region_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One unweighted food shock index per region-day, with the day's signal."""
     return _daily(spark, data_dir)
 
 
@@ -57,62 +61,86 @@ def region_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson r of each region's shock_index at row t with its signal at row t + k, k = 0..max_lag
+    rows, NULL counted as 0 and every row used; 0.0 when undefined."""
     return analytics.lag_profile(_daily(spark, data_dir))
 
 
 def lag_profile_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`lag_profile`, but a pair is dropped when either side is NULL; adds the pair count."""
     return analytics.lag_profile_pairwise(_daily(spark, data_dir))
 
 
 def best_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's lag with the highest signed correlation (rounded to 12 places for the comparison);
+    ties go to the smallest lag."""
     return analytics.best_lag(analytics.lag_profile(_daily(spark, data_dir)))
 
 
 def item_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """r between each series' signed shock and the same-day signal, NULL counted as 0, for the full
+    grid of regions and items; 0.0 when undefined or without rows."""
     return analytics.item_correlation(_panel(spark, data_dir))
 
 
 def item_correlation_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`item_correlation`, over rows where both shock and signal exist; adds the row count."""
     return analytics.item_correlation_pairwise(_panel(spark, data_dir))
 
 
 def item_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (region, item) series: r of the signed shock at row t with the signal at row t + k."""
     return analytics.item_lag_profile(_panel(spark, data_dir))
 
 
 def item_best_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and commodity, the lag at which its shocks correlate most with later search
+    interest (ties to the smallest lag)."""
     return analytics.item_best_lag(analytics.item_lag_profile(_panel(spark, data_dir)))
 
 
 def yearly_best_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best lag per region and calendar year, the leads running within the year's rows."""
     return analytics.yearly_best_lag(_daily(spark, data_dir))
 
 
 def pooled_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs are formed within each region as in :func:`lag_profile`, then pooled over all regions into
+    one correlation per lag."""
     return analytics.pooled_lag_profile(_daily(spark, data_dir))
 
 
 def key_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every region with every item, with the pair's panel row count (0 when absent)."""
     return analytics.key_grid(_panel(spark, data_dir))
 
 
 def shock_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the mean shock_index over all region-days (not a mean of regional means) and the number
+    of region-days it covers."""
     return analytics.shock_threshold(_daily(spark, data_dir))
 
 
 def shock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: mean and maximum shock_index and the count of days strictly above the global
+    threshold."""
     return analytics.shock_summary(_daily(spark, data_dir))
 
 
 def lag_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Permutation test of each region's best lag correlation."""
     return models.lag_significance(_daily(spark, data_dir))
 
 
 def lag_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region, OLS of signal at row t on an intercept and shock_index at rows t, t - 1, ..., t -
+    max_lag. Rows missing any value are dropped; regions with fewer usable rows than terms or
+    with dependent features give no rows."""
     return models.lag_regression(_daily(spark, data_dir))
 
 
 def signal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of each region's signal 1..horizon days past its last day."""
     return models.signal_forecast(_daily(spark, data_dir))
 
 
@@ -120,82 +148,112 @@ def signal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The n region-item pairs with the highest signed same-day correlation."""
     return reports.top_correlations(analytics.item_correlation(_panel(spark, data_dir)))
 
 
 def top_shock_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The n regions with the highest mean shock index (NULL last)."""
     return reports.top_shock_regions(analytics.shock_summary(_daily(spark, data_dir)))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first n rows of the region daily series in (region, day) order."""
     return reports.preview_rows(_daily(spark, data_dir))
 
 
 def top_shock_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The n region-days with the highest shock index."""
     return reports.top_shock_days(_daily(spark, data_dir))
 
 
 def largest_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The n largest single-day relative price changes, up or down."""
     return reports.largest_price_moves(_panel(spark, data_dir))
 
 
 def region_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One region's daily shock index and signal, for a single-region chart."""
     return reports.region_series(_daily(spark, data_dir))
 
 
 def yearly_shock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and calendar year: days, mean and maximum shock index, and days above the one global
+    threshold computed over all years."""
     return reports.yearly_shock_summary(_daily(spark, data_dir))
 
 
 def monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and month: days, mean shock index, shock days above the global threshold, mean signal
+    and days with a signal."""
     return reports.monthly_panel(_daily(spark, data_dir))
 
 
 def monthly_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: r between monthly mean shock index and monthly mean signal, over months where both
+    exist."""
     return reports.monthly_correlation(reports.monthly_panel(_daily(spark, data_dir)))
 
 
 def item_shock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: mean and largest absolute shock, and rising, falling and flat days."""
     return reports.item_shock_summary(_panel(spark, data_dir))
 
 
 def shock_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's share of its region's total absolute price change."""
     return reports.shock_contribution(_panel(spark, data_dir))
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample standard deviation of each series' non-NULL shocks over the row and the ``window - 1``
+    rows before it; NULL with fewer than two shocks."""
     return reports.rolling_volatility(_panel(spark, data_dir))
 
 
 def region_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: days with a shock index, its sample standard deviation, and the share of those days
+    on which any price moved."""
     return reports.region_volatility(_daily(spark, data_dir))
 
 
 def national_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item and day across regions: priced regions, mean, min and max price, and the population
+    standard deviation relative to the mean."""
     return reports.national_price_index(_prices(spark, data_dir))
 
 
 def region_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: r between its shock index and the all-region mean shock index of the same day
+    (itself included), over days where both exist."""
     return reports.region_comovement(_daily(spark, data_dir))
 
 
 def item_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and unordered pair of items present in it: days on which both have a shock, and the r
+    of their shocks over those days."""
     return reports.item_pair_correlation(_panel(spark, data_dir))
 
 
 def approx_shock_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of each region's shock index."""
     return reports.approx_shock_quantiles(_daily(spark, data_dir))
 
 
 def approx_item_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate monthly quartiles of each item's price over all regions and days (filled days
+    included)."""
     return reports.approx_item_price_quantiles(_prices(spark, data_dir))
 
 
 def shock_event_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average signal k rows after each shock day (shock index above the global threshold), beside the
+    region's mean signal, for k = 0..max_lag."""
     return reports.shock_event_response(_daily(spark, data_dir))
 
 
 def dashboard_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data behind the four dashboard charts, as one long table."""
     panel = _panel(spark, data_dir)
     daily = gold.region_daily(panel)
     return reports.dashboard_feeds(
@@ -209,70 +267,93 @@ def dashboard_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of all kept price workbooks as long text rows tagged with region, unparsed."""
     return silver.workbook_cells(tables.price_cells(spark, data_dir))
 
 
 def anchor_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One anchor value per region and month from the anchor files; a repeated month fails."""
     return silver.anchor_table(tables.trend_rows(spark, data_dir))
 
 
 def daily_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of every daily search export (region, day, value), repeated days kept."""
     return silver.daily_rows(tables.trend_rows(spark, data_dir)).select("region", "day", "signal_raw")
 
 
 def item_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item label of the kept workbooks (NULL is its own row): its cells, its regions, whether
+    the price job keeps it, and the allowed label it nearly matches."""
     return audits.item_label_audit(tables.price_cells(spark, data_dir))
 
 
 def day_label_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct non-NULL day header and the date it reads as (NULL if none)."""
     return audits.day_label_parse(tables.price_cells(spark, data_dir))
 
 
 def price_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct non-NULL cell text and the price it reads as (NULL if not a price)."""
     return audits.price_text_parse(tables.price_cells(spark, data_dir))
 
 
 def unparsed_price_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of kept series whose text is present (not only white space) but not a number."""
     return audits.unparsed_price_cells(tables.price_cells(spark, data_dir))
 
 
 def duplicate_price_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(region, item, day) keys given by two or more kept cells; empty exactly when the price job can
+    run. prices_differ treats NULL as a value of its own."""
     return audits.duplicate_price_keys(tables.price_cells(spark, data_dir))
 
 
 def series_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last parsed day of each kept series (priced or not), its days with a cell and its days
+    with a parsed price."""
     return audits.series_bounds(tables.price_cells(spark, data_dir))
 
 
 def calendar_densify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every calendar day of each kept series with its own parsed price; nothing filled."""
     return audits.calendar_densify(tables.price_cells(spark, data_dir))
 
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar of :func:`calendar_densify`, prices carried forward; leading gaps stay NULL."""
     return audits.forward_fill(tables.price_cells(spark, data_dir))
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: panel days, days with their own price, days filled from neighbours, days empty in
+    both, and the filled share."""
     return audits.series_coverage(tables.price_cells(spark, data_dir))
 
 
 def yearly_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and calendar year: panel days, days with their own price, and the mean, lowest and
+    highest filled price."""
     return audits.yearly_price_summary(tables.price_cells(spark, data_dir))
 
 
 def signal_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region-days the daily exports give more than once, and how far the copies disagree."""
     return audits.signal_overlap_audit(tables.trend_rows(spark, data_dir))
 
 
 def anchor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region-months with daily rows but no anchor ('no_anchor'), or an anchor but no daily rows
+    ('no_days')."""
     return audits.anchor_gaps(tables.trend_rows(spark, data_dir))
 
 
 def signal_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: how complete the daily signal series is between its first and last day."""
     return audits.signal_gaps(_signals(spark, data_dir))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and NULL counts for every column of the two silver tables."""
     return audits.quality_report({"price_silver": _prices(spark, data_dir), "signal_silver": _signals(spark, data_dir)})
 
 
@@ -280,24 +361,35 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files exactly one folder below the ``pihps`` or ``trends`` root, with the folder as
+    region; root, region and file name are kept as written."""
     return files.region_folder_scan(tables.landed_files(spark, data_dir))
 
 
 def file_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed file as a 'workbook', 'daily' export, 'anchor' file or 'ignored'; region is the
+    folder for the first three roles."""
     return files.file_roles(tables.landed_files(spark, data_dir))
 
 
 def csv_header_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header line of every landed CSV read as one CSV record: field count, dialect ('wrapped' for
+    one field, 'plain' for two, else 'other'), the column names and whether they are exactly
+    Time and bansos."""
     return files.csv_header_dialects(tables.landed_files(spark, data_dir))
 
 
 def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbooks and daily exports that landed after another file of the same region and kind covering
+    a later period; overtaken_by counts those files."""
     return files.late_file_report(
         tables.landed_files(spark, data_dir), tables.price_cells(spark, data_dir), tables.trend_rows(spark, data_dir)
     )
 
 
 def region_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region with a workbook, daily export or anchor file: its last price day, last search day and
+    last file arrival."""
     return files.region_freshness(
         tables.landed_files(spark, data_dir), tables.price_cells(spark, data_dir), tables.trend_rows(spark, data_dir)
     )

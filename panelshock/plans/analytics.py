@@ -61,6 +61,8 @@ def item_lag_profile(panel: DataFrame, max_lag: int = MAX_LAG) -> DataFrame:
 
 
 def item_best_lag(profile: DataFrame) -> DataFrame:
+    """Each series' lag with the highest signed correlation (rounded to 12 places); ties
+    go to the smallest lag."""
     return best_per_group(profile, ["region", "item"]).select("region", "item", "lag_days", "correlation")
 
 

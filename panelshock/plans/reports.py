@@ -171,13 +171,16 @@ def item_pair_correlation(panel: DataFrame, items: Sequence[str] = ALLOWED_ITEMS
     """Per region and unordered pair of items present in it: days on which both have a
     shock, and the r of their shocks over those days.
 
-    Shocks are pivoted to one column per item (the item universe is the bounded
+    Shocks are spread to one column per item (the item universe is the bounded
     allowlist), so each region-day is one row and every pair is a pair of columns:
     the correlations come from one grouped aggregate, without joining rows to rows.
     """
     items = sorted(items)
-    wide = panel.groupBy("region", "day").pivot("item", items).agg(
-        F.first("shock", ignorenulls=True).alias("shock"), F.count(F.lit(1)).alias("rows")
+    # One row per region-day with a shock column and a row count per item: a single
+    # conditional aggregate (each series has one row per day).
+    wide = panel.groupBy("region", "day").agg(
+        *[F.max(F.when(F.col("item") == item, F.col("shock"))).alias(f"{item}_shock") for item in items],
+        *[F.count(F.when(F.col("item") == item, F.lit(1))).alias(f"{item}_rows") for item in items],
     )
     aggs = []
     for i, item in enumerate(items):

@@ -6,17 +6,18 @@ Texts therefore meet by the n-grams of their prefix, and each pair that passes t
 filters on length, position and suffix is compared once.
 
 Groups of near copies need more care: thousands of texts may share every n-gram of
-a prefix, and comparing all their pairs would cost the square of the group's size.
-A long list is split instead. All its members are compared with one leader, and
-then described by how they differ from it. Two members that the leader doesn't link
-already can only be similar if they share one of these differences, so they meet
-again in the much shorter lists of the rarest differences. No link between groups
-is lost, and no step holds a whole group in one task.
+a prefix, and their pairs would be the square of the group's size. Members of such
+long lists are gathered once under a common leader and dealt into blocks of bounded
+size. Two blocks at a time are compared by a product of their 0/1 matrices, which
+takes a thousandth of the time of single comparisons, and only say which of their
+members belong together. No link is lost, no pair leaves the task, and no task holds
+a whole group.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -31,8 +32,16 @@ from panelshock.session import new_work_dir
 #: frequent than they are, which changes the order but no result.
 COUNTERS = 1 << 16
 
-#: Members of a list up to which all pairs are compared; longer lists are split.
-SHORT_LIST = 4
+#: Members of a list up to which pairs are compared one by one; longer lists go to blocks.
+SHORT_LIST = 16
+
+#: Texts and n-grams in a block, and columns of the matrices at a time.
+BLOCK_TEXTS = 512
+BLOCK_GRAMS = 1 << 20
+MATRIX_COLUMNS = 2048
+
+#: N-grams per range of hashes that the suffix filter counts.
+RANGE_GRAMS = 16
 
 #: Bits of the table of texts that meet any other. Its size is fixed; with very many
 #: texts more of them are read again in vain.
@@ -81,25 +90,43 @@ def rare_first(grams: np.ndarray, frequency: np.ndarray) -> np.ndarray:
     return grams[np.lexsort((grams, frequency[grams % np.uint64(COUNTERS)]))]
 
 
+def range_counts(grams: np.ndarray) -> np.ndarray:
+    """How many hashes of a set lie in each of equal ranges, a power of two of them."""
+    bits = max(1, len(grams) // RANGE_GRAMS).bit_length()
+    return np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint16)
+
+
+def most_in_common(one: np.ndarray, two: np.ndarray) -> int:
+    """What two sets can share at most, by their counts per range."""
+    while len(one) != len(two):
+        if len(one) > len(two):
+            one = one.reshape(-1, 2).sum(axis=1)
+        else:
+            two = two.reshape(-1, 2).sum(axis=1)
+    return int(np.minimum(one, two).sum())
+
+
 def signatures(texts: DataFrame, like: Similarity, frequency: np.ndarray) -> DataFrame:
-    """Per text: the size of its set, a digest that equal sets share, and its prefix."""
+    """Per text: the size of its set, a digest that equal sets share, its prefix, and
+    counts per range of hashes for the suffix filter."""
 
     def sign(batch: pa.RecordBatch) -> dict[str, object]:
-        sizes, digests, prefixes = [], [], []
+        sizes, digests, prefixes, ranges = [], [], [], []
         for text in text_bytes(batch):
             grams = shingle_set(text, like.words)
             least = -(-like.percent * len(grams) // 100)  # what a similar set must share
             sizes.append(len(grams))
             digests.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
             prefixes.append(rare_first(grams, frequency)[: len(grams) - least + 1].tobytes() if len(grams) else b"")
-        return {"id": batch.column("id"), "size": pa.array(sizes, pa.int32()), "digest": digests, "prefix": pa.array(prefixes, pa.binary())}
+            ranges.append(range_counts(grams).tobytes())
+        return {"id": batch.column("id"), "size": pa.array(sizes, pa.int32()), "digest": digests, "prefix": prefixes, "ranges": ranges}
 
     kind = texts.schema["id"].dataType.simpleString()
-    return map_columns(texts, f"id {kind}, size int, digest binary, prefix binary", sign)
+    return map_columns(texts, f"id {kind}, size int, digest binary, prefix binary, ranges binary", sign)
 
 
-def first_lists(sets: DataFrame) -> DataFrame:
-    """Members of the lists of prefix n-grams: (key, id, size, place, linked, mixed)."""
+def prefix_lists(sets: DataFrame) -> DataFrame:
+    """Members of the lists of prefix n-grams: (key, id, size, place)."""
 
     def spread(batch: pa.RecordBatch) -> dict[str, object]:
         prefixes = [np.frombuffer(value.as_py(), dtype=np.int64) for value in batch.column("prefix")]
@@ -110,53 +137,82 @@ def first_lists(sets: DataFrame) -> DataFrame:
             "id": batch.column("id").take(rows),
             "size": batch.column("size").take(rows),
             "place": pa.array(np.concatenate([np.arange(n) for n in counts]), pa.int32()),
-            "linked": np.zeros(len(rows), dtype=bool),
-            "mixed": np.zeros(len(rows), dtype=bool),
         }
 
     kind = sets.schema["id"].dataType.simpleString()
-    return map_columns(sets, f"key bigint, id {kind}, size int, place int, linked boolean, mixed boolean", spread)
+    return map_columns(sets, f"key bigint, id {kind}, size int, place int", spread)
 
 
 def shared_lists(members: DataFrame) -> DataFrame:
-    """Members of lists in which someone still has to be compared. The leader is who
-    has the fewest rarer n-grams: the text that the others are copies of."""
-    lists = (
-        members.groupBy("key", "mixed")
-        .agg(
-            F.count(F.lit(1)).alias("members"),
-            F.min(F.struct("place", "id")).alias("first"),
-            F.min("linked").alias("all_linked"),
-            F.max("linked").alias("any_linked"),
-        )
-        .where((F.col("members") > 1) & (~F.col("mixed") | (~F.col("all_linked") & F.col("any_linked"))))
-        .select("key", "mixed", "members", F.col("first.id").alias("leader"))
-    )
-    return members.join(lists, ["key", "mixed"])
-
-
-def candidate_pairs(shared: DataFrame, like: Similarity, first: bool) -> DataFrame:
-    """Distinct pairs to compare: (id, other, split). In short lists, all that pass the
-    filters on length and, for prefix n-grams, position; in long lists, everyone with
-    the leader, and ``split`` asks for the differences."""
-    short = (
-        shared.where(F.col("members") <= SHORT_LIST)
-        .groupBy("key", "mixed")
-        .agg(F.sort_array(F.collect_list(F.struct("id", "size", "place"))).alias("rows"))
-    )
-    short = short.select(F.posexplode("rows").alias("number", "one"), "rows").select(
-        "one", F.explode(F.slice("rows", F.col("number") + 2, F.lit(SHORT_LIST))).alias("two")
-    )
-    one, two = F.col("one.size"), F.col("two.size")
-    similar = F.least(one, two) * 100 >= F.greatest(one, two) * like.percent
-    if first:
-        # At most the n-grams up to the shared one, and those behind it, are common.
-        before = F.least(F.col("one.place"), F.col("two.place")) + 1
-        behind = F.least(one - F.col("one.place"), two - F.col("two.place")) - 1
-        similar &= (before + behind) * (100 + like.percent) >= (one + two) * like.percent
-    close = short.where(similar).select(F.col("one.id").alias("id"), F.col("two.id").alias("other"), F.lit(False).alias("split"))
-    led = shared.where((F.col("members") > SHORT_LIST) & (F.col("id") != F.col("leader"))).select("id", F.col("leader").alias("other"), F.lit(True).alias("split"))
-    return close.unionByName(led).groupBy("id", "other").agg(F.max("split").alias("split"))
+    """Members of lists that hold more than one, with the list's length and leader. The
+    leader is who has the fewest rarer n-grams: the text that others are copies of, and
+    so the same in most lists of a group."""
+    lists = members.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min(F.struct("place", "id")).alias("first"))
+    return members.join(lists.where("members > 1").select("key", "members", F.col("first.id").alias("leader")), "key")
+
+
+def by_length(shared: DataFrame, like: Similarity) -> DataFrame:
+    """Splits long lists by the length of their members. Sets that are similar in size
+    lie in the same or in neighbouring classes, so each member joins two. Adds to each
+    member in how many lists it may meet others unseen (``elsewhere``)."""
+    step = 1.0001 * math.log(100 / like.percent) if like.percent < 100 else 1e-9
+    size_class = F.floor(F.log(F.col("size").cast("double")) / step)
+    longer = shared.where(F.col("members") > SHORT_LIST).withColumn("class", F.explode(F.array(size_class, size_class + 1)))
+    split = shared_lists(longer.withColumn("key", F.xxhash64("key", "class")).drop("class", "members", "leader"))
+    elsewhere = longer.groupBy("id").agg(F.count(F.lit(1)).alias("elsewhere"))
+    return shared.where(F.col("members") <= SHORT_LIST).unionByName(split).join(elsewhere, "id", "left").fillna(0, ["elsewhere"])
+
+
+def candidate_pairs(shared: DataFrame, like: Similarity) -> DataFrame:
+    """Distinct pairs (id, other) of short lists that pass the filters on length and
+    position: two sets have in common at most the n-grams of their prefixes, which are
+    the lists they meet in, and those behind the shorter of the two."""
+
+    def near_in_size(one: Column, two: Column) -> Column:
+        return F.least(one["size"], two["size"]) * 100 >= F.greatest(one["size"], two["size"]) * like.percent
+
+    def unseen(one: Column, two: Column) -> Column:
+        """How many lists two similar sets must meet in, besides those they meet in unseen."""
+        least = F.ceil((one["size"] + two["size"]) * like.percent / (100 + like.percent))
+        behind = F.ceil(F.greatest(one["size"], two["size"]) * like.percent / 100) - 1
+        return least - behind - F.least(one["elsewhere"], two["elsewhere"])
+
+    rows = F.sort_array(F.collect_list(F.struct("id", "size", "elsewhere"))).alias("rows")
+    short = shared.where(F.col("members") <= SHORT_LIST).groupBy("key").agg(rows).select(F.posexplode("rows").alias("number", "one"), "rows")
+    later = F.filter(F.slice("rows", F.col("number") + 2, F.lit(SHORT_LIST)), lambda two: near_in_size(F.col("one"), two))
+    found = F.transform(later, lambda two: F.struct(two["id"].alias("other"), unseen(F.col("one"), two).alias("needed")))
+    met = short.select(F.col("one.id").alias("id"), F.explode(found).alias("two")).select("id", "two.other", "two.needed")
+    return met.groupBy("id", "other").agg(F.count(F.lit(1)).alias("met"), F.max("needed").alias("needed")).where("met >= needed").select("id", "other")
+
+
+def suffix_filter(pairs: DataFrame, classes: DataFrame, like: Similarity) -> DataFrame:
+    """The pairs whose counts per range of hashes allow enough n-grams in common. Counts
+    take a sixtieth of the sets' room, so most chance pairs end here."""
+
+    def check(batch: pa.RecordBatch) -> dict[str, object]:
+        values = zip(batch.column("ranges"), batch.column("other_ranges"), strict=True)
+        passes = []
+        for one, two in values:
+            first, second = np.frombuffer(one.as_py(), np.uint16).astype(np.int64), np.frombuffer(two.as_py(), np.uint16).astype(np.int64)
+            passes.append(most_in_common(first, second) * (100 + like.percent) >= like.percent * int(first.sum() + second.sum()))
+        return {"id": batch.column("id"), "other": batch.column("other"), "passes": passes}
+
+    one = classes.select("id", "ranges")
+    two = classes.select(F.col("id").alias("other"), F.col("ranges").alias("other_ranges"))
+    kind = classes.schema["id"].dataType.simpleString()
+    return map_columns(pairs.join(one, "id").join(two, "other"), f"id {kind}, other {kind}, passes boolean", check).where("passes").select("id", "other")
+
+
+def block_members(shared: DataFrame) -> DataFrame:
+    """Members of long lists: (leader, one, two, id), a row for each two blocks that the
+    member's own is compared in. All who share a long list share its leader."""
+    led = shared.where(F.col("members") > SHORT_LIST).groupBy("leader", "id").agg(F.first("size").alias("size"))
+    needed = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_GRAMS))
+    dealt = led.join(led.groupBy("leader").agg(needed.cast("int").alias("blocks")), "leader")
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block")))
+    rows = dealt.withColumn("block", block).withColumn("against", F.explode(others))
+    return rows.select("leader", F.least("block", "against").alias("one"), F.greatest("block", "against").alias("two"), "id")
 
 
 def gram_sets(texts: DataFrame, wanted: DataFrame, like: Similarity) -> DataFrame:
@@ -177,74 +233,65 @@ def gram_sets(texts: DataFrame, wanted: DataFrame, like: Similarity) -> DataFram
     return map_columns(texts.withColumn("bit", bit), f"id {kind}, grams binary", build)
 
 
-def may_be_similar(one: np.ndarray, two: np.ndarray, least: int) -> bool:
-    """The suffix filter: counts per range of hashes bound what two sets can share."""
-    bounds = np.arange(1, 8, dtype=np.uint64) << np.uint64(61)
-    first = np.diff(np.searchsorted(one, bounds), prepend=0, append=len(one))
-    second = np.diff(np.searchsorted(two, bounds), prepend=0, append=len(two))
-    return int(np.minimum(first, second).sum()) >= least
-
-
-def compare(one: np.ndarray, two: np.ndarray, split: bool, like: Similarity, frequency: np.ndarray) -> tuple[bool, np.ndarray, np.ndarray]:
-    """Whether two sets are similar and, for a list to be split by the leader ``two``,
-    the prefixes of the differences: to meet members that the leader doesn't link, and
-    to meet members on the other side of that line.
-
-    A set at distance d from the leader shares at least d - D differences with any
-    similar set, D being the largest distance of similar sets of its size. With a set
-    that the leader doesn't link, it shares more than half of d + c * (leader's size -
-    its size), for c = (100 - percent) / (100 + percent). The differences behind that
-    many need no list.
-    """
-    none = np.empty(0, dtype=np.uint64)
+def similar(one: np.ndarray, two: np.ndarray, like: Similarity) -> bool:
+    """Whether two sorted sets are similar enough for a link."""
     least = -(-like.percent * (len(one) + len(two)) // (100 + like.percent))
-    if not split and not may_be_similar(one, two, least):
-        return False, none, none
     place = np.minimum(np.searchsorted(two, one), len(two) - 1)
-    common = two[place] == one
-    linked = int(common.sum()) >= least
-    if not split:
-        return linked, none, none
-    lacking = np.ones(len(two), dtype=bool)
-    lacking[place[common]] = False
-    differences = np.concatenate([rare_first(one[~common], frequency), rare_first(two[lacking], frequency)])
-    distance = len(differences)
-    any_similar = max(1, distance - (100 - like.percent) * len(one) // like.percent)
-    not_linked = (distance * (100 + like.percent) + (100 - like.percent) * (len(two) - len(one))) // (2 * (100 + like.percent)) + 1
-    wide = differences[: max(0, distance - any_similar + 1)]
-    narrow = differences[: max(0, distance - max(any_similar, not_linked) + 1)]
-    return linked, none if linked else narrow, narrow if linked else wide
-
-
-def compare_pairs(pairs: DataFrame, sets: DataFrame, like: Similarity, frequency: np.ndarray) -> DataFrame:
-    """Compares each pair once: (id, other, size, linked, same_side, across)."""
+    return int((two[place] == one).sum()) >= least
+
+
+def compare_pairs(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """The pairs (id, other) that are linked; each is compared once."""
 
     def verify(batch: pa.RecordBatch) -> dict[str, object]:
-        rows = []
-        for one, two, split in zip(batch.column("grams"), batch.column("other_grams"), batch.column("split").to_pylist(), strict=True):
-            first = np.frombuffer(one.as_py(), dtype=np.uint64)
-            rows.append((len(first), *compare(first, np.frombuffer(two.as_py(), dtype=np.uint64), split, like, frequency)))
-        return {
-            "id": batch.column("id"), "other": batch.column("other"),
-            "size": pa.array([row[0] for row in rows], pa.int32()), "linked": [row[1] for row in rows],
-            "same_side": pa.array([row[2].view(np.int64) for row in rows], pa.list_(pa.int64())),
-            "across": pa.array([row[3].view(np.int64) for row in rows], pa.list_(pa.int64())),
-        }
+        values = zip(batch.column("grams"), batch.column("other_grams"), strict=True)
+        linked = [similar(np.frombuffer(one.as_py(), np.uint64), np.frombuffer(two.as_py(), np.uint64), like) for one, two in values]
+        return {"id": batch.column("id"), "other": batch.column("other"), "linked": linked}
 
     others = sets.select(F.col("id").alias("other"), F.col("grams").alias("other_grams"))
     kind = sets.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, other {kind}, size int, linked boolean, same_side array<bigint>, across array<bigint>"
-    return map_columns(pairs.join(sets, "id").join(others, "other"), schema, verify)
-
-
-def next_lists(compared: DataFrame) -> DataFrame:
-    """Members of the lists of differences from one leader."""
+    compared = map_columns(pairs.join(sets, "id").join(others, "other"), f"id {kind}, other {kind}, linked boolean", verify)
+    return compared.where("linked").select("id", "other")
+
+
+def similar_in_block(sets: list[np.ndarray], like: Similarity) -> np.ndarray:
+    """For each set, the number of the first set of its group. Common n-grams of all
+    pairs are counted by matrix products, a bounded number of columns at a time."""
+    sizes = np.array([len(one) for one in sets])
+    _, column = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    shared = np.bincount(column)[column] > 1  # what one set alone has is common to none
+    names, column = np.unique(column[shared], return_inverse=True)
+    owner = owner[shared]
+    for start in range(0, len(names), MATRIX_COLUMNS):
+        low, high = np.searchsorted(column, [start, start + MATRIX_COLUMNS])
+        matrix = np.zeros((len(sets), MATRIX_COLUMNS), dtype=np.float32)
+        matrix[owner[low:high], column[low:high] - start] = 1
+        common += matrix @ matrix.T
+    linked = common.astype(np.int64) * (100 + like.percent) >= like.percent * (sizes[:, None] + sizes)
+    group = np.full(len(sets), -1)
+    for first in range(len(sets)):
+        reached = np.array([first]) if group[first] < 0 else np.empty(0, dtype=int)
+        while len(reached):
+            group[reached] = first
+            reached = np.flatnonzero(linked[reached].any(axis=0) & (group < 0))
+    return group
+
+
+def compare_blocks(members: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """Links (id, other) that hold the groups within each two blocks together."""
+    kind = sets.schema["id"].dataType.simpleString()
 
-    def part(column: str, mixed: bool) -> DataFrame:
-        rows = compared.select("id", "other", "size", "linked", F.posexplode(column).alias("place", "gram"))
-        return rows.select(F.xxhash64("other", "gram").alias("key"), "id", "size", "place", "linked", F.lit(mixed).alias("mixed"))
+    def compare(table: pa.Table) -> pa.Table:
+        ids = table.column("id").combine_chunks()
+        group = similar_in_block([np.frombuffer(value.as_py(), np.uint64) for value in table.column("grams")], like)
+        found = np.flatnonzero(group != np.arange(len(group)))
+        return pa.table({"id": ids.take(pa.array(found)), "other": ids.take(pa.array(group[found]))})
 
-    return part("same_side", False).unionByName(part("across", True))
+    return members.join(sets, "id").groupBy("leader", "one", "two").applyInArrow(compare, f"id {kind}, other {kind}")
 
 
 def linked_groups(edges: DataFrame, work: Work) -> DataFrame:
@@ -288,22 +335,17 @@ def similar_groups(docs: DataFrame, like: Similarity = Similarity(), id_col: str
     signed = work.keep(signatures(texts, like, frequency))
 
     # Texts with equal sets are one from here on: the one with the smallest id.
-    classes = signed.where("size > 0").groupBy("digest").agg(F.min(F.struct("id", "size", "prefix")).alias("of"))
-    shared = work.keep(shared_lists(first_lists(classes.select("of.id", "of.size", "of.prefix"))))
-    sets = work.keep(gram_sets(texts, shared.select("id").distinct(), like))
-    edges, first = [], True
-    while not shared.isEmpty():
-        compared = work.keep(compare_pairs(candidate_pairs(shared, like, first), sets, like, frequency))
-        edges.append(compared.where("linked").select("id", "other"))
-        shared, first = work.keep(shared_lists(next_lists(compared))), False
-
-    members = signed.where("size > 0").groupBy("digest").agg(F.min("id").alias("least"))
-    found = signed.select("id", "size", "digest").join(members, "digest", "left")
-    component = F.col("least")
-    if edges:
-        links = edges[0]
-        for more in edges[1:]:
-            links = links.unionByName(more)
-        roots = linked_groups(links, work).select(F.col("id").alias("least"), "root")
-        found, component = found.join(roots, "least", "left"), F.coalesce("root", "least")
-    return found.select(F.col("id").alias(id_col), F.col("size").cast("bigint").alias("n_shingles"), F.coalesce(component, "id").alias("component_id"))
+    classes = signed.where("size > 0").groupBy("digest").agg(F.min(F.struct("id", "size", "prefix", "ranges")).alias("of"))
+    classes = work.keep(classes.select("digest", "of.*"))
+    shared = work.keep(by_length(work.keep(shared_lists(prefix_lists(classes.select("id", "size", "prefix")))), like))
+    pairs = work.keep(suffix_filter(candidate_pairs(shared, like), classes, like))
+    blocks = work.keep(block_members(shared))
+    met = pairs.select("id").unionByName(pairs.select(F.col("other").alias("id"))).unionByName(blocks.select("id")).distinct()
+    sets = work.keep(gram_sets(texts, met, like))
+    links = compare_pairs(pairs, sets, like).unionByName(compare_blocks(blocks, sets, like))
+    roots = linked_groups(links, work).select(F.col("id").alias("least"), "root")
+
+    members = classes.select("digest", F.col("id").alias("least"))
+    found = signed.select("id", "size", "digest").join(members, "digest", "left").join(roots, "least", "left")
+    component = F.coalesce("root", "least", "id")
+    return found.select(F.col("id").alias(id_col), F.col("size").cast("bigint").alias("n_shingles"), component.alias("component_id"))

@@ -60,11 +60,13 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, like, shape):
     assert {i: (row.n_shingles, row.component_id) for i, row in found.items()} == brute_force(texts, like)
 
 
-def test_long_lists_are_split_in_both_ways(spark, monkeypatch):
+def test_blocks_and_single_pairs_find_the_same_groups(spark, monkeypatch):
     like, texts = Similarity(3, 90), near_copies(5, 3, 60, 6, 70)
     expected = brute_force(texts, like)
-    for length in (1, 1000):
+    for length, texts_at_once in ((1, 7), (1, 1000), (1000, 7)):
         monkeypatch.setattr(similarity_join, "SHORT_LIST", length)
+        monkeypatch.setattr(similarity_join, "BLOCK_TEXTS", texts_at_once)
+        monkeypatch.setattr(similarity_join, "MATRIX_COLUMNS", 50)
         found = results(similar_groups(documents(spark, texts), like))
         assert {i: (row.n_shingles, row.component_id) for i, row in found.items()} == expected
 

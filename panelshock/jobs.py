@@ -273,7 +273,7 @@ def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anchor_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One anchor value per region and month from the anchor files; a repeated month fails."""
-    return silver.anchor_table(tables.trend_rows(spark, data_dir))
+    return silver.anchor_csv_scan(tables.trend_rows(spark, data_dir))
 
 
 def daily_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

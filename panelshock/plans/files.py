@@ -13,8 +13,9 @@ from panelshock.plans.silver import daily_rows, kept_price_cells
 
 EXPECTED_HEADER = ("Time", "bansos")
 
-# One CSV field: quoted (a doubled quote inside stands for one quote) or bare.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field with the comma before it: quoted (a doubled quote inside stands for
+# one quote) or bare. The comma keeps the match of an empty field from being empty.
+_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def region_folder_scan(landed: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def csv_header_dialects(landed: DataFrame) -> DataFrame:
     """The header line of every landed CSV read as one CSV record: field count, dialect
     ('wrapped' for one field, 'plain' for two, else 'other'), the column names and
     whether they are exactly Time and bansos."""
-    fields = F.regexp_extract_all(F.col("header_line"), F.lit(_CSV_FIELD), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("header_line")), F.lit(_CSV_FIELD), 1)
     unquoted = F.transform(fields, lambda f: F.coalesce(
         F.regexp_replace(F.when(f.startswith('"') & f.endswith('"') & (F.length(f) >= 2), f.substr(F.lit(2), F.length(f) - 2)), '""', '"'),
         f,

@@ -41,19 +41,19 @@ def _forecast_features(daily: DataFrame, horizon: int) -> DataFrame:
         F.col("signal").alias("signal_now"),
         F.avg("signal").over(trailing).alias("signal_week"),
         *[(shock if j == 0 else F.lag(shock, j).over(w)).alias(f"shock_lag_{j}") for j in range(RECENT_SHOCK_DAYS)],
-        F.row_number().over(w.orderBy(F.col("day").desc())).alias("_from_end"),
+        F.row_number().over(w.orderBy(F.col("signal").isNull(), F.col("day").desc())).alias("_from_end"),
         *[F.lead("signal", h).over(w).alias(f"_target_{h}") for h in range(1, horizon + 1)],
     )
 
 
 def signal_forecast(daily: DataFrame, horizon: int = 14) -> DataFrame:
-    """Forecast of each region's signal 1..horizon days past its last day.
+    """Forecast of each region's signal 1..horizon days past its last day with a signal.
 
     One direct linear model per (region, horizon h) predicts the signal h rows
     ahead from today's signal, its trailing 7-day mean and the shock index of
     each of the last 7 days (a missing shock counts as no change). It is fitted
     on the region's own history with distributed sums and applied to the
-    region's last row. ``fit_rmse`` is the in-sample error, ``train_rows`` the
+    region's last row that has a signal. ``fit_rmse`` is the in-sample error, ``train_rows`` the
     usable rows.
     """
     feats = _forecast_features(daily, horizon)
@@ -83,7 +83,9 @@ def lag_significance(daily: DataFrame, max_lag: int = MAX_LAG, permutations: int
 
     The signal is rotated against the shock index by ``permutations`` circular
     shifts spread evenly over the series (a rotation keeps each series'
-    autocorrelation but breaks its alignment). For each rotation the whole lag
+    autocorrelation but breaks its alignment). Shifts of up to ``max_lag`` rows in
+    either direction are left out, since one of the lags would undo them. A series
+    with fewer other shifts than ``permutations`` is too short: its p-value is NULL. For each rotation the whole lag
     profile is recomputed exactly as for the observed data and its best
     correlation kept. ``p_value = (1 + exceed) / (1 + permutations)``, where
     ``exceed`` counts rotations whose best correlation reaches the observed one.
@@ -96,10 +98,10 @@ def lag_significance(daily: DataFrame, max_lag: int = MAX_LAG, permutations: int
         "signal",
         (F.row_number().over(w) - 1).alias("t"),
         F.count(F.lit(1)).over(Window.partitionBy("region")).alias("n"),
-    ).where(F.col("n") >= 2)
+    ).where(F.col("n") - 2 * max_lag - 1 >= permutations)
     shifts = indexed.select(
         "*", F.explode(F.sequence(F.lit(1), F.lit(permutations))).alias("b")
-    ).withColumn("s", 1 + F.floor(F.col("b") * (F.col("n") - 1) / (permutations + 1)))
+    ).withColumn("s", max_lag + 1 + F.floor((F.col("b") - 1) * (F.col("n") - 2 * max_lag - 1) / permutations))
     xs = shifts.select("region", "b", "t", "shock_index")
     ys = shifts.select("region", "b", F.pmod(F.col("t") - F.col("s"), F.col("n")).alias("t"), "signal")
     rotated = xs.join(ys, ["region", "b", "t"])
@@ -121,5 +123,5 @@ def lag_significance(daily: DataFrame, max_lag: int = MAX_LAG, permutations: int
         "correlation",
         F.coalesce("permutations", F.lit(0)).cast("bigint").alias("permutations"),
         F.coalesce("exceed", F.lit(0)).cast("bigint").alias("exceed"),
-        ((F.coalesce("exceed", F.lit(0)) + 1) / (F.coalesce("permutations", F.lit(0)) + 1)).alias("p_value"),
+        ((F.col("exceed") + 1) / (F.col("permutations") + 1)).alias("p_value"),
     )

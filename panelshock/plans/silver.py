@@ -129,6 +129,21 @@ def anchor_table(rows: DataFrame) -> DataFrame:
     return grouped.select("region", "month", F.when(F.col("_n") > 1, repeated).otherwise(F.col("_anchor")).alias("anchor"))
 
 
+def anchor_csv_scan(rows: DataFrame) -> DataFrame:
+    """``anchor_table`` for building a panel: a region that has daily exports but no
+    anchor file fails the job, since its signal could not be scaled."""
+    kinds = _trend_files(rows).select(
+        paths.region_of("file_path").alias("region"),
+        paths.is_anchor_file("file_path").alias("_anchor_file"),
+        paths.is_daily_export("file_path").alias("_daily"),
+    )
+    regions = kinds.where(F.col("_anchor_file") | F.col("_daily")).groupBy("region").agg(F.max("_anchor_file").alias("_has_file"))
+    missing = F.raise_error(F.concat(F.lit("region has daily exports but no anchor file: "), F.col("region"))).cast("date")
+    month = F.when(~F.col("_has_file"), missing).otherwise(F.col("month"))
+    joined = regions.join(anchor_table(rows), "region", "left")
+    return joined.select("region", month.alias("month"), "anchor").where(F.col("month").isNotNull())
+
+
 def _merged_trend_rows(rows: DataFrame) -> DataFrame:
     """Daily values and anchors merged in one pass: one row per (region, kind, date)
     with the mean and maximum value and the row count; ``is_anchor`` tells anchor

@@ -1,6 +1,6 @@
 WITH h AS (
     SELECT file_path, header_line,
-           regexp_extract_all(header_line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS raw_fields
+           regexp_extract_all(',' || header_line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS raw_fields
     FROM landed_files
     WHERE suffix(file_path, '.csv')
 ), u AS (

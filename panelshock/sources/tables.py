@@ -52,21 +52,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a scan that yields fewer splits than the cluster has cores.
-
-    A Parquet file splits no finer than its row groups, so a small table stored
-    as one large row group is read by one task, and the text parsing that follows
-    runs single-threaded. Such a scan gets a round-robin repartition to the
-    default parallelism; filters are still pushed below it into the scan. A large
-    table already yields enough splits and is left as it is, with no extra shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Reads ``<data_dir>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
@@ -79,8 +64,8 @@ def price_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search-export rows, spread over the cores when the file yields too few splits."""
-    return spread(read_table(spark, data_dir, "trend_rows"))
+    """Search-export rows."""
+    return read_table(spark, data_dir, "trend_rows")
 
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:

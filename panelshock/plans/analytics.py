@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelshock.config import ALLOWED_ITEMS, MAX_LAG
 from panelshock.functions.stats import pairwise, pearson_or_zero, zero_filled
 from panelshock.operators.ranking import best_per_group
 from panelshock.operators.series import lead_pairs
+from panelshock.session import computed_once
 
 
 def _lag_correlations(
@@ -89,59 +90,50 @@ def pooled_lag_profile(daily: DataFrame, max_lag: int = MAX_LAG) -> DataFrame:
     )
 
 
-def _region_item_grid(panel: DataFrame, items: Sequence[str]) -> DataFrame:
-    """Every distinct region paired with every distinct item of the panel.
+def full_grid(values: DataFrame, items: Sequence[str], **absent: Column) -> DataFrame:
+    """Every region of ``values`` with every item of it; a pair without a row gets the
+    ``absent`` values.
 
-    The item universe is the allowlist the panel was built with, so the grid is
-    generated from that bounded list and trimmed to the items present: no
-    cartesian join, and nothing is collected to the driver.
+    ``values`` is a small stored table of one row per region and item, since it is read
+    three times. The items come from the bounded allowlist, trimmed to those present, so
+    there is no cartesian join and nothing is collected to the driver.
     """
-    present = panel.select("item").distinct()
-    regions = panel.select("region").distinct()
-    return regions.select("region", F.explode(F.array(*[F.lit(i) for i in items])).alias("item")).join(
-        present, "item", "left_semi"
+    every_item = F.explode(F.array(*[F.lit(i) for i in items])).alias("item")
+    grid = values.select("region").distinct().select("region", every_item)
+    return (
+        grid.join(values.select("item").distinct(), "item", "left_semi")
+        .join(values, ["region", "item"], "left")
+        .select("region", "item", *[F.coalesce(name, value).alias(name) for name, value in absent.items()])
     )
 
 
 def key_grid(panel: DataFrame, items: Sequence[str] = ALLOWED_ITEMS) -> DataFrame:
     """Every region with every item, with the pair's panel row count (0 when absent)."""
     counts = panel.groupBy("region", "item").agg(F.count(F.lit(1)).alias("panel_rows"))
-    return (
-        _region_item_grid(panel, items)
-        .join(counts, ["region", "item"], "left")
-        .select("region", "item", F.coalesce("panel_rows", F.lit(0)).cast("bigint").alias("panel_rows"))
-    )
+    return full_grid(computed_once(counts, "key-grid"), items, panel_rows=F.lit(0).cast("bigint"))
 
 
-def item_correlation(panel: DataFrame, items: Sequence[str] = ALLOWED_ITEMS) -> DataFrame:
-    """r between each series' signed shock and the same-day signal, NULL counted as 0,
-    for the full grid of regions and items; 0.0 when undefined or without rows."""
-    corr = panel.groupBy("region", "item").agg(
+def same_day_correlation(panel: DataFrame) -> DataFrame:
+    """r between each series' signed shock and the same-day signal, NULL counted as 0; 0.0
+    when undefined."""
+    return panel.groupBy("region", "item").agg(
         pearson_or_zero(zero_filled("shock"), zero_filled("signal")).alias("correlation")
     )
-    return (
-        _region_item_grid(panel, items)
-        .join(corr, ["region", "item"], "left")
-        .select("region", "item", F.coalesce("correlation", F.lit(0.0)).alias("correlation"))
-    )
+
+
+def item_correlation(panel: DataFrame, items: Sequence[str] = ALLOWED_ITEMS) -> DataFrame:
+    """:func:`same_day_correlation` for the full grid of regions and items; 0.0 without rows."""
+    return full_grid(computed_once(same_day_correlation(panel), "item-correlation"), items, correlation=F.lit(0.0))
 
 
 def item_correlation_pairwise(panel: DataFrame, items: Sequence[str] = ALLOWED_ITEMS) -> DataFrame:
     """As :func:`item_correlation`, over rows where both shock and signal exist; adds the row count."""
     px, py = pairwise("shock", "signal")
-    corr = panel.groupBy("region", "item").agg(
+    values = panel.groupBy("region", "item").agg(
         pearson_or_zero(px, py).alias("correlation"), F.count(px).alias("pairs")
     )
-    return (
-        _region_item_grid(panel, items)
-        .join(corr, ["region", "item"], "left")
-        .select(
-            "region",
-            "item",
-            F.coalesce("correlation", F.lit(0.0)).alias("correlation"),
-            F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
-        )
-    )
+    stored = computed_once(values, "item-correlation-pairwise")
+    return full_grid(stored, items, correlation=F.lit(0.0), pairs=F.lit(0).cast("bigint"))
 
 
 def shock_threshold(daily: DataFrame) -> DataFrame:

@@ -161,8 +161,8 @@ def national_price_index(prices: DataFrame) -> DataFrame:
 def region_comovement(daily: DataFrame) -> DataFrame:
     """Per region: r between its shock index and the all-region mean shock index of the
     same day (itself included), over days where both exist."""
-    all_regions = F.avg("shock_index").over(Window.partitionBy("day"))
-    with_index = daily.select("region", "shock_index", all_regions.alias("_all"))
+    all_regions = daily.groupBy("day").agg(F.avg("shock_index").alias("_all"))
+    with_index = daily.select("region", "day", "shock_index").join(all_regions, "day")
     x, y = pairwise("shock_index", "_all")
     return with_index.groupBy("region").agg(F.count(x).alias("days"), pearson_or_zero(x, y).alias("correlation"))
 
@@ -172,43 +172,38 @@ def item_pair_correlation(panel: DataFrame, items: Sequence[str] = ALLOWED_ITEMS
     shock, and the r of their shocks over those days.
 
     Shocks are spread to one column per item (the item universe is the bounded
-    allowlist), so each region-day is one row and every pair is a pair of columns:
-    the correlations come from one grouped aggregate, without joining rows to rows.
+    allowlist), so each region-day is one row that gives all pairs at once, without
+    joining rows to rows. The pairs are merged per task before they are shuffled.
     """
     items = sorted(items)
-    # One row per region-day with a shock column and a row count per item: a single
-    # conditional aggregate (each series has one row per day).
     wide = panel.groupBy("region", "day").agg(
-        *[F.max(F.when(F.col("item") == item, F.col("shock"))).alias(f"{item}_shock") for item in items],
-        *[F.count(F.when(F.col("item") == item, F.lit(1))).alias(f"{item}_rows") for item in items],
+        *[F.max(F.when(F.col("item") == item, F.col("shock"))).alias(f"shock{i}") for i, item in enumerate(items)],
+        *[F.count_if(F.col("item") == item).alias(f"rows{i}") for i, item in enumerate(items)],
     )
-    aggs = []
-    for i, item in enumerate(items):
-        aggs.append(F.sum(f"`{item}_rows`").alias(f"_present{i}"))
-    pairs = list(combinations(range(len(items)), 2))
-    for p, (a, b) in enumerate(pairs):
-        x, y = pairwise(F.col(f"`{items[a]}_shock`"), F.col(f"`{items[b]}_shock`"))
-        aggs.append(F.count(x).alias(f"_days{p}"))
-        aggs.append(pearson_or_zero(x, y).alias(f"_r{p}"))
-    per_region = wide.groupBy("region").agg(*aggs)
-    entries = F.array(
+    pairs = F.array(
         *[
             F.struct(
                 F.lit(items[a]).alias("item_a"),
                 F.lit(items[b]).alias("item_b"),
-                (
-                    (F.coalesce(F.col(f"_present{a}"), F.lit(0)) > 0)
-                    & (F.coalesce(F.col(f"_present{b}"), F.lit(0)) > 0)
-                ).alias("_both"),
-                F.col(f"_days{p}").alias("days"),
-                F.col(f"_r{p}").alias("correlation"),
-            ).alias(f"_pair{p}")
-            for p, (a, b) in enumerate(pairs)
+                F.col(f"shock{a}").alias("x"),
+                F.col(f"shock{b}").alias("y"),
+                F.col(f"rows{a}").alias("rows_a"),
+                F.col(f"rows{b}").alias("rows_b"),
+            )
+            for a, b in combinations(range(len(items)), 2)
         ]
     )
+    x, y = pairwise("x", "y")
     return (
-        per_region.select("region", F.inline(entries))
-        .where(F.col("_both"))
+        wide.select("region", F.inline(pairs))
+        .groupBy("region", "item_a", "item_b")
+        .agg(
+            F.count(x).alias("days"),
+            pearson_or_zero(x, y).alias("correlation"),
+            F.max("rows_a").alias("rows_a"),
+            F.max("rows_b").alias("rows_b"),
+        )
+        .where((F.col("rows_a") > 0) & (F.col("rows_b") > 0))
         .select("region", "item_a", "item_b", "days", "correlation")
     )
 

@@ -1,16 +1,20 @@
 """Parquet layer store: the silver, gold and analytics tables under one root folder.
 
-Per-region tables are partitioned by ``region``, so a refresh that touches a
-few regions rewrites only their partitions (dynamic partition overwrite) and a
-reader that wants one region prunes to its folder. Every write replaces its
-target in full (or, for partial writes, the touched partitions in full), so a
-job stopped part way and run again ends with the same tables, and no table
-mixes rows of two runs.
+A full write replaces a table's folder. Tables whose rows each belong to one region
+can also be refreshed in part: a refresh writes the new rows of its regions to one
+folder of its own, ``run=<n>``, sorted by region, and then names those regions in the
+table's index, ``_regions``. A region's current rows are those of the last run that
+names it, or of the last full write. So the number of folders follows the refreshes,
+not the regions, and a refresh that stopped before its index was written changes
+nothing. The next full write folds all runs into one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Column order and types of every stored table.
 SCHEMAS: dict[str, str] = {
@@ -37,8 +41,8 @@ KEYS: dict[str, tuple[str, ...]] = {
     "shock_summary": ("region",),
 }
 
-# Tables whose rows each belong to one region, stored one folder per region.
-REGION_PARTITIONED = (
+# Tables whose rows each belong to one region, so that a refresh can replace some regions.
+BY_REGION = (
     "price_silver",
     "signal_silver",
     "shock_panel",
@@ -62,33 +66,64 @@ def columns_of(name: str) -> list[str]:
     return [field.strip().split(" ")[0] for field in SCHEMAS[name].split(",")]
 
 
-def _by_region(df: DataFrame, name: str) -> DataFrame:
-    """One task per region writes its folder, so each region is one file. Every
-    stored layer holds at most (items x calendar days) rows per region, so a region
-    is bounded whatever the raw volume."""
+INDEX_SCHEMA = "region string, run bigint"
+
+
+def _sorted_rows(df: DataFrame, name: str) -> DataFrame:
+    """A region's rows lie together in one file, in key order. Every stored layer holds at
+    most (items x calendar days) rows per region, so a region is bounded whatever the
+    raw volume."""
     return df.select(*columns_of(name)).repartition("region").sortWithinPartitions(*KEYS[name])
 
 
+def _index_path(root: str, name: str) -> str:
+    return f"{table_path(root, name)}/_regions"
+
+
 def write_table(df: DataFrame, root: str, name: str) -> None:
     """Replaces a stored table in full."""
-    if name in REGION_PARTITIONED:
-        writer = _by_region(df, name).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("region")
-    else:
-        writer = df.select(*columns_of(name)).write.mode("overwrite")
-    writer.parquet(table_path(root, name))
-
-
-def write_regions(df: DataFrame, root: str, name: str) -> None:
-    """Replaces only the region partitions present in ``df``; other regions stay as they were."""
-    (
-        _by_region(df, name)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("region")
-        .parquet(table_path(root, name))
-    )
-
-
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Reads a stored table with its declared schema and column order."""
-    return spark.read.schema(schema_of(name)).parquet(table_path(root, name)).select(*columns_of(name))
+    path = table_path(root, name)
+    if name not in BY_REGION:
+        df.select(*columns_of(name)).write.mode("overwrite").parquet(path)
+        return
+    rows = _sorted_rows(df, name).withColumn("run", F.lit(0).cast("bigint"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("run").parquet(path)
+    commit_run(df.sparkSession.createDataFrame([], "region string"), root, name, 0)
+
+
+def write_run(df: DataFrame, root: str, name: str, run: int) -> DataFrame:
+    """Writes the new rows of some regions as run ``run`` and returns them as stored. They
+    count only once ``commit_run`` has named their regions."""
+    path = f"{table_path(root, name)}/run={run}"
+    _sorted_rows(df, name).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(schema_of(name)).parquet(path)
+
+
+def commit_run(regions: DataFrame, root: str, name: str, run: int) -> None:
+    """Makes run ``run`` the current one of ``regions``, including regions it holds no rows of."""
+    index = regions.select("region", F.lit(run).cast("bigint").alias("run"))
+    index.coalesce(1).write.mode("overwrite").parquet(f"{_index_path(root, name)}/{run}")
+
+
+def _read_index(spark: SparkSession, root: str, names: Sequence[str]) -> DataFrame:
+    reader = spark.read.schema(INDEX_SCHEMA).option("recursiveFileLookup", "true")
+    return reader.parquet(*[_index_path(root, name) for name in names])
+
+
+def next_run(spark: SparkSession, root: str) -> int:
+    """A number above those of all runs that any table under ``root`` has committed."""
+    return (_read_index(spark, root, BY_REGION).agg(F.max("run")).first()[0] or 0) + 1
+
+
+def read_table(spark: SparkSession, root: str, name: str, before_run: int | None = None) -> DataFrame:
+    """Current rows of a stored table, with its declared schema and column order. A job that
+    writes run ``before_run`` of the same table reads only the files of earlier runs."""
+    path = table_path(root, name)
+    if name not in BY_REGION:
+        return spark.read.schema(schema_of(name)).parquet(path).select(*columns_of(name))
+    rows = spark.read.schema(f"{schema_of(name)}, run bigint").parquet(path)
+    if before_run is not None:
+        rows = rows.where(F.col("run") < before_run)
+    current = _read_index(spark, root, [name]).groupBy("region").agg(F.max("run").alias("_current"))
+    joined = rows.join(current, "region", "left")
+    return joined.where(F.col("run") == F.coalesce("_current", F.lit(0))).select(*columns_of(name))

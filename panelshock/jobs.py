@@ -2,6 +2,9 @@
 (``price_cells.parquet``, ``trend_rows.parquet``, ``landed_files.parquet``) and
 returns the job's result as a lazy DataFrame.
 
+Most jobs also take ``root``, the folder of stored layers. With it, they start from the
+stored silver or gold table they build on, and read no raw table.
+
 These are thin compositions of the plan functions, which take and return
 DataFrames and can be reused on tables from anywhere.
 """
@@ -11,251 +14,256 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelshock.plans import analytics, audits, files, gold, models, refresh, reports, silver
-from panelshock.session import new_work_dir
-from panelshock.sources import tables
+from panelshock.session import computed_once, new_work_dir
+from panelshock.sources import layers, tables
 
 
 # ---------------------------------------------------------------- shared building blocks
 
 
-def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.price_silver(tables.price_cells(spark, data_dir))
+def _prices(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return layers.read_table(spark, root, "price_silver") if root else silver.price_silver(tables.price_cells(spark, data_dir))
 
 
-def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.signal_silver(tables.trend_rows(spark, data_dir))
+def _signals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return layers.read_table(spark, root, "signal_silver") if root else silver.signal_silver(tables.trend_rows(spark, data_dir))
 
 
-def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def _panel(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    if root:
+        return layers.read_table(spark, root, "shock_panel")
     return gold.shock_panel(_prices(spark, data_dir), _signals(spark, data_dir))
 
 
-def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def _daily(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    if root:
+        return layers.read_table(spark, root, "region_daily")
     return gold.region_daily_from_prices(_prices(spark, data_dir), _signals(spark, data_dir))
 
 
 # ---------------------------------------------------------------- silver and gold
 
 
-def price_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_silver(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Gap-free daily price panel per region and commodity, filled from neighbouring days."""
-    return _prices(spark, data_dir)
+    return _prices(spark, data_dir, root)
 
 
-def signal_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_silver(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Daily search signal per region, overlapping exports merged and scaled by the monthly anchor."""
-    return _signals(spark, data_dir)
+    return _signals(spark, data_dir, root)
 
 
-def shock_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def shock_panel(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Day-over-day relative price change of every series, with the region's same-day signal."""
-    return _panel(spark, data_dir)
+    return _panel(spark, data_dir, root)
 
 
-def region_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_daily(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One unweighted food shock index per region-day, with the day's signal."""
-    return _daily(spark, data_dir)
+    return _daily(spark, data_dir, root)
 
 
 # ---------------------------------------------------------------- analytics
 
 
-def lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_profile(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Pearson r of each region's shock_index at row t with its signal at row t + k, k = 0..max_lag
     rows, NULL counted as 0 and every row used; 0.0 when undefined."""
-    return analytics.lag_profile(_daily(spark, data_dir))
+    return analytics.lag_profile(_daily(spark, data_dir, root))
 
 
-def lag_profile_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_profile_pairwise(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """As :func:`lag_profile`, but a pair is dropped when either side is NULL; adds the pair count."""
-    return analytics.lag_profile_pairwise(_daily(spark, data_dir))
+    return analytics.lag_profile_pairwise(_daily(spark, data_dir, root))
 
 
-def best_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_lag(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each region's lag with the highest signed correlation (rounded to 12 places for the comparison);
     ties go to the smallest lag."""
-    return analytics.best_lag(analytics.lag_profile(_daily(spark, data_dir)))
+    return analytics.best_lag(analytics.lag_profile(_daily(spark, data_dir, root)))
 
 
-def item_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_correlation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """r between each series' signed shock and the same-day signal, NULL counted as 0, for the full
     grid of regions and items; 0.0 when undefined or without rows."""
-    return analytics.item_correlation(_panel(spark, data_dir))
+    return analytics.item_correlation(_panel(spark, data_dir, root))
 
 
-def item_correlation_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_correlation_pairwise(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """As :func:`item_correlation`, over rows where both shock and signal exist; adds the row count."""
-    return analytics.item_correlation_pairwise(_panel(spark, data_dir))
+    return analytics.item_correlation_pairwise(_panel(spark, data_dir, root))
 
 
-def item_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_lag_profile(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per (region, item) series: r of the signed shock at row t with the signal at row t + k."""
-    return analytics.item_lag_profile(_panel(spark, data_dir))
+    return analytics.item_lag_profile(_panel(spark, data_dir, root))
 
 
-def item_best_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_best_lag(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per region and commodity, the lag at which its shocks correlate most with later search
     interest (ties to the smallest lag)."""
-    return analytics.item_best_lag(analytics.item_lag_profile(_panel(spark, data_dir)))
+    return analytics.item_best_lag(analytics.item_lag_profile(_panel(spark, data_dir, root)))
 
 
-def yearly_best_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_best_lag(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Best lag per region and calendar year, the leads running within the year's rows."""
-    return analytics.yearly_best_lag(_daily(spark, data_dir))
+    return analytics.yearly_best_lag(_daily(spark, data_dir, root))
 
 
-def pooled_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_lag_profile(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Pairs are formed within each region as in :func:`lag_profile`, then pooled over all regions into
     one correlation per lag."""
-    return analytics.pooled_lag_profile(_daily(spark, data_dir))
+    return analytics.pooled_lag_profile(_daily(spark, data_dir, root))
 
 
-def key_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_grid(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every region with every item, with the pair's panel row count (0 when absent)."""
-    return analytics.key_grid(_panel(spark, data_dir))
+    return analytics.key_grid(_panel(spark, data_dir, root))
 
 
-def shock_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def shock_threshold(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One row: the mean shock_index over all region-days (not a mean of regional means) and the number
     of region-days it covers."""
-    return analytics.shock_threshold(_daily(spark, data_dir))
+    return analytics.shock_threshold(_daily(spark, data_dir, root))
 
 
-def shock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def shock_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per region: mean and maximum shock_index and the count of days strictly above the global
     threshold."""
-    return analytics.shock_summary(_daily(spark, data_dir))
+    return analytics.shock_summary(_daily(spark, data_dir, root))
 
 
-def lag_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_significance(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Permutation test of each region's best lag correlation."""
-    return models.lag_significance(_daily(spark, data_dir))
+    return models.lag_significance(_daily(spark, data_dir, root))
 
 
-def lag_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_regression(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per region, OLS of signal at row t on an intercept and shock_index at rows t, t - 1, ..., t -
     max_lag. Rows missing any value are dropped; regions with fewer usable rows than terms or
     with dependent features give no rows."""
-    return models.lag_regression(_daily(spark, data_dir))
+    return models.lag_regression(_daily(spark, data_dir, root))
 
 
-def signal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_forecast(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Forecast of each region's signal 1..horizon days past its last day."""
-    return models.signal_forecast(_daily(spark, data_dir))
+    return models.signal_forecast(_daily(spark, data_dir, root))
 
 
 # ---------------------------------------------------------------- reports
 
 
-def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_correlations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The n region-item pairs with the highest signed same-day correlation."""
-    return reports.top_correlations(analytics.item_correlation(_panel(spark, data_dir)))
+    return reports.top_correlations(analytics.item_correlation(_panel(spark, data_dir, root)))
 
 
-def top_shock_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_shock_regions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The n regions with the highest mean shock index (NULL last)."""
-    return reports.top_shock_regions(analytics.shock_summary(_daily(spark, data_dir)))
+    return reports.top_shock_regions(analytics.shock_summary(_daily(spark, data_dir, root)))
 
 
-def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The first n rows of the region daily series in (region, day) order."""
-    return reports.preview_rows(_daily(spark, data_dir))
+    return reports.preview_rows(_daily(spark, data_dir, root))
 
 
-def top_shock_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_shock_days(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The n region-days with the highest shock index."""
-    return reports.top_shock_days(_daily(spark, data_dir))
+    return reports.top_shock_days(_daily(spark, data_dir, root))
 
 
-def largest_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def largest_price_moves(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The n largest single-day relative price changes, up or down."""
-    return reports.largest_price_moves(_panel(spark, data_dir))
+    return reports.largest_price_moves(_panel(spark, data_dir, root))
 
 
-def region_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One region's daily shock index and signal, for a single-region chart."""
-    return reports.region_series(_daily(spark, data_dir))
+def region_series(spark: SparkSession, data_dir: str, root: str | None = None, region: str | None = None) -> DataFrame:
+    """One region's daily shock index and signal, for a single-region chart; the first
+    region by name unless one is given."""
+    return reports.region_series(_daily(spark, data_dir, root), region)
 
 
-def yearly_shock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_shock_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per region and calendar year: days, mean and maximum shock index, and days above the one global
     threshold computed over all years."""
-    return reports.yearly_shock_summary(_daily(spark, data_dir))
+    return reports.yearly_shock_summary(_daily(spark, data_dir, root))
 
 
-def monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_panel(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per region and month: days, mean shock index, shock days above the global threshold, mean signal
     and days with a signal."""
-    return reports.monthly_panel(_daily(spark, data_dir))
+    return reports.monthly_panel(_daily(spark, data_dir, root))
 
 
-def monthly_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_correlation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per region: r between monthly mean shock index and monthly mean signal, over months where both
     exist."""
-    return reports.monthly_correlation(reports.monthly_panel(_daily(spark, data_dir)))
+    return reports.monthly_correlation(reports.monthly_panel(_daily(spark, data_dir, root)))
 
 
-def item_shock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_shock_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per series: mean and largest absolute shock, and rising, falling and flat days."""
-    return reports.item_shock_summary(_panel(spark, data_dir))
+    return reports.item_shock_summary(_panel(spark, data_dir, root))
 
 
-def shock_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def shock_contribution(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each item's share of its region's total absolute price change."""
-    return reports.shock_contribution(_panel(spark, data_dir))
+    return reports.shock_contribution(_panel(spark, data_dir, root))
 
 
-def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_volatility(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Sample standard deviation of each series' non-NULL shocks over the row and the ``window - 1``
     rows before it; NULL with fewer than two shocks."""
-    return reports.rolling_volatility(_panel(spark, data_dir))
+    return reports.rolling_volatility(_panel(spark, data_dir, root))
 
 
-def region_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_volatility(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per region: days with a shock index, its sample standard deviation, and the share of those days
     on which any price moved."""
-    return reports.region_volatility(_daily(spark, data_dir))
+    return reports.region_volatility(_daily(spark, data_dir, root))
 
 
-def national_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def national_price_index(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per item and day across regions: priced regions, mean, min and max price, and the population
     standard deviation relative to the mean."""
-    return reports.national_price_index(_prices(spark, data_dir))
+    return reports.national_price_index(_prices(spark, data_dir, root))
 
 
-def region_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_comovement(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per region: r between its shock index and the all-region mean shock index of the same day
     (itself included), over days where both exist."""
-    return reports.region_comovement(_daily(spark, data_dir))
+    return reports.region_comovement(_daily(spark, data_dir, root))
 
 
-def item_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_pair_correlation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per region and unordered pair of items present in it: days on which both have a shock, and the r
     of their shocks over those days."""
-    return reports.item_pair_correlation(_panel(spark, data_dir))
+    return reports.item_pair_correlation(_panel(spark, data_dir, root))
 
 
-def approx_shock_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_shock_quantiles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Approximate median, 90th and 99th percentile of each region's shock index."""
-    return reports.approx_shock_quantiles(_daily(spark, data_dir))
+    return reports.approx_shock_quantiles(_daily(spark, data_dir, root))
 
 
-def approx_item_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_item_price_quantiles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Approximate monthly quartiles of each item's price over all regions and days (filled days
     included)."""
-    return reports.approx_item_price_quantiles(_prices(spark, data_dir))
+    return reports.approx_item_price_quantiles(_prices(spark, data_dir, root))
 
 
-def shock_event_response(spark: SparkSession, data_dir: str) -> DataFrame:
+def shock_event_response(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Average signal k rows after each shock day (shock index above the global threshold), beside the
     region's mean signal, for k = 0..max_lag."""
-    return reports.shock_event_response(_daily(spark, data_dir))
+    return reports.shock_event_response(_daily(spark, data_dir, root))
 
 
-def dashboard_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_feeds(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The data behind the four dashboard charts, as one long table."""
-    panel = _panel(spark, data_dir)
-    daily = gold.region_daily(panel)
+    panel = _panel(spark, data_dir, root)
+    daily = computed_once(gold.region_daily(panel), "region-daily")
     return reports.dashboard_feeds(
         analytics.best_lag(analytics.lag_profile(daily)),
         analytics.item_correlation(panel),
@@ -297,9 +305,13 @@ def price_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.price_text_parse(tables.price_cells(spark, data_dir))
 
 
-def unparsed_price_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells of kept series whose text is present (not only white space) but not a number."""
-    return audits.unparsed_price_cells(tables.price_cells(spark, data_dir))
+def unparsed_price_cells(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Cells of kept series whose text is present (not only white space) but not a number. They are
+    stored beside the silver tables under ``root``, or in a new folder in the session's checkpoint folder."""
+    cells = audits.unparsed_price_cells(tables.price_cells(spark, data_dir))
+    root = root or new_work_dir(spark, "layers")
+    layers.write_table(cells, root, "price_quarantine")
+    return layers.read_table(spark, root, "price_quarantine")
 
 
 def duplicate_price_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,14 +359,14 @@ def anchor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.anchor_gaps(tables.trend_rows(spark, data_dir))
 
 
-def signal_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_gaps(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per region: how complete the daily signal series is between its first and last day."""
-    return audits.signal_gaps(_signals(spark, data_dir))
+    return audits.signal_gaps(_signals(spark, data_dir, root))
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Row and NULL counts for every column of the two silver tables."""
-    return audits.quality_report({"price_silver": _prices(spark, data_dir), "signal_silver": _signals(spark, data_dir)})
+    return audits.quality_report({"price_silver": _prices(spark, data_dir, root), "signal_silver": _signals(spark, data_dir, root)})
 
 
 # ---------------------------------------------------------------- landing log
@@ -398,7 +410,7 @@ def region_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stored layers
 
 
-def layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuilds all layers under a new folder in the session's checkpoint folder."""
-    root = new_work_dir(spark, "layers")
+def layer_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuilds all layers under ``root``, or under a new folder in the session's checkpoint folder."""
+    root = root or new_work_dir(spark, "layers")
     return refresh.layer_refresh(spark, tables.price_cells(spark, data_dir), tables.trend_rows(spark, data_dir), root)

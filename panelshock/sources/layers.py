@@ -26,6 +26,7 @@ SCHEMAS: dict[str, str] = {
     "best_lag": "region string, lag_days int, correlation double",
     "item_correlation": "region string, item string, correlation double",
     "shock_summary": "region string, mean_abs_shock double, max_shock double, shock_days bigint",
+    "price_quarantine": "region string, file_name string, item string, day date, cell_text string",
 }
 
 # Key columns of each table; files are sorted by them, so Parquet min/max statistics

@@ -11,9 +11,12 @@ DataFrames and can be reused on tables from anywhere.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelshock.plans import analytics, audits, files, gold, models, refresh, reports, silver
+from panelshock.plans import analytics, audits, files, gold, models, refresh, releases, reports, silver
 from panelshock.session import computed_once, new_work_dir
 from panelshock.sources import layers, tables
 
@@ -407,6 +410,16 @@ def region_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def release_changes(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2026, 6, 10)) -> DataFrame:
+    """Regions' best lags before and after the files that landed since the last release, at ``cutoff``."""
+    return releases.release_changes(
+        tables.landed_files(spark, data_dir),
+        tables.price_cells(spark, data_dir),
+        tables.trend_rows(spark, data_dir),
+        F.lit(cutoff).cast("timestamp_ntz"),
+    )
+
+
 # ---------------------------------------------------------------- stored layers
 
 

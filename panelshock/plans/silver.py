@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 from panelshock.config import ALLOWED_ITEMS, PRICE_ROOT, SIGNAL_ROOT
 from panelshock.functions import paths
 from panelshock.functions.parsing import (
-    day_label_date,
     decimal_number,
     iso_date,
     month_start,
-    price_number,
     strict_iso_date,
     with_day,
     with_price,

@@ -3,8 +3,9 @@
 A document's letters, digits, marks and common words form two histograms. They
 are compared, by Jensen-Shannon divergence, with the mean histograms of every
 language in the corpus. A document far from all languages is no running text.
-Short documents say too little about their distribution and are never rejected
-by it.
+Both histograms count together, since a table or a list may be only a little odd
+in each. The fewer words a document has, the further it may lie from its language
+by chance. The shortest say too little and are never rejected by it.
 """
 
 from __future__ import annotations
@@ -34,15 +35,17 @@ COMMON_WORDS = {
 
 class QualityLimits(NamedTuple):
     """When a document is rejected. ``min_words`` and ``max_repeat_percent`` are the
-    base rules. The rest bounds the two divergences, in bits from 0 to 1, each for
-    documents of enough words: a few dozen words hold few common ones by chance."""
+    base rules. The rest bounds the divergences, in bits from 0 to 1, for documents of
+    enough words. The sum of both may reach ``short_divergence`` over the square root
+    of the number of words, as the spread of running text falls with its length, and
+    ``max_divergence`` at any length."""
 
     min_words: int = 20
     max_repeat_percent: int = 30
     min_divergence_words: int = 50
     max_character_divergence: float = 0.08
-    min_common_words: int = 150
-    max_word_divergence: float = 0.085
+    max_divergence: float = 0.05
+    short_divergence: float = 1.0
 
 
 def _character_classes() -> np.ndarray:
@@ -161,16 +164,17 @@ def verdicts(
     counts: np.ndarray, characters: np.ndarray, words: np.ndarray, references: References, limits: QualityLimits
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Per text: whether the base rules reject it, whether it is kept, whether its
-    distribution counts, and the divergences of its two histograms from the nearest
-    language."""
+    distribution counts, and the divergences of its two histograms from the language
+    that is nearest by their sum."""
     n_words, repeated = counts[:, 0], counts[:, 4]
     failed = (n_words < limits.min_words) | (100 * repeated > limits.max_repeat_percent * n_words)
     judged = (n_words >= limits.min_divergence_words) & bool(references)
-    nearest = [
-        np.min([divergence(rows, means[place]) for means in references.values()], axis=0) if references else np.zeros(len(rows))
-        for place, rows in enumerate((characters, words))
-    ]
-    far = (nearest[0] > limits.max_character_divergence) | ((nearest[1] > limits.max_word_divergence) & (n_words >= limits.min_common_words))
+    apart = np.zeros((1, 2, len(counts)))
+    if references:
+        apart = np.array([[divergence(characters, means[0]), divergence(words, means[1])] for means in references.values()])
+    nearest = apart[apart.sum(axis=1).argmin(axis=0), :, np.arange(len(counts))].T
+    limit = np.maximum(limits.max_divergence, limits.short_divergence / np.sqrt(np.maximum(n_words, 1)))
+    far = (nearest[0] > limits.max_character_divergence) | (nearest.sum(axis=0) > limit)
     return failed, ~failed & ~(judged & far), judged, nearest[0], nearest[1]
 
 
@@ -185,8 +189,8 @@ def judge_quality(
     n_repeat_words, base_failed, kept, character_divergence, word_divergence).
 
     ``base_failed`` marks documents with too few words or too many of them in
-    repeated windows. ``kept`` also needs a character histogram close to some
-    language of the corpus, and a common-word histogram that is not far from all.
+    repeated windows. ``kept`` also needs a character histogram and a common-word
+    histogram that are together close to some language of the corpus.
     Documents under ``min_divergence_words`` words, and corpora without any
     language, have no divergence (NULL) and only the base rules apply. Each text is
     read once; the measures are written to the shared working folder in between.

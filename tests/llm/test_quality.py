@@ -3,7 +3,7 @@ from collections import Counter
 
 import numpy as np
 
-from panelshock.llm.quality import divergence, judge_quality
+from panelshock.llm.quality import COMMON_WORDS, divergence, judge_quality
 from tests.llm.rows import ODD_TEXTS, documents, random_texts, results
 
 PIECES = ["a ", "bb ", "a b a b ", "\n", "# ", "$%", "one two three four five six seven eight ", "éè ", "\x0b", "x"]
@@ -43,5 +43,19 @@ def test_prose_is_kept_and_junk_is_not(spark, data_root):
     assert sum(row.kept for row in found.values()) > 0.7 * len(found)
 
 
+def test_short_tables_are_dropped(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    common = {word for words in COMMON_WORDS.values() for word in words.split()}
+    prose = docs.where("lang = 'en' and length(text) > 3000 and text not rlike '[#$%&*|]'").orderBy("doc_id").limit(20).collect()
+    # Made-up tables: the rarer words of a document as cells.
+    cells = [[word for word in re.findall("[A-Za-z]+", row.text) if word.lower() not in common] for row in prose]
+    tables = [(-1 - i, " | ".join(words[: 25 + 2 * i]), "en") for i, words in enumerate(cells)]
+    cuts = [(-101 - i, " ".join(row.text.split()[: 50 + 5 * i]), "en") for i, row in enumerate(prose)]
+    found = results(judge_quality(docs.unionByName(spark.createDataFrame(tables + cuts, docs.schema))))
+    assert all(50 > found[i].n_words or not found[i].kept for i, _, _ in tables)
+    assert sum(found[i].n_words >= 50 for i, _, _ in tables) > 15
+    assert all(found[i].kept or found[i].base_failed for i, _, _ in cuts)
+
+
 def test_empty_table(spark):
     assert judge_quality(documents(spark, ["a"]).where("false")).count() == 0

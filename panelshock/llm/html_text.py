@@ -33,12 +33,16 @@ NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\
 DROPPED = frozenset(
     "nav footer aside form noscript template svg math canvas object embed audio video select button dialog menu head datalist fieldset".split()
 )
-#: Words in a class, id, role or label that mark an element as no part of the article.
+#: Words in a class, id, role or label that hint at an element beside the article.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer hidden login menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted "
     "related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: A name with one of these, such as "has-sidebar", tells what else is on the page.
+MODIFIERS = frozenset(["has", "no", "with", "without"])
+#: What the points in an element with such a name count, against those of the rest.
+ASIDE_WEIGHT = 0.1
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike "
@@ -64,24 +68,24 @@ DIVISORS = (1, 2, 6, 9, 12, 15)
 
 class Element:
     """A block-level element: its place in the tree, its points, whether it is dropped,
-    whether it lies in an article, and, once known, whether it is kept."""
+    whether its names hint at an aside, whether it lies in an article, how many articles
+    and main elements it holds, what its text is worth, and, once known, whether it is kept."""
 
-    __slots__ = ("dropped", "in_article", "kept", "parent", "points", "tag")
+    __slots__ = ("articles", "aside", "dropped", "in_article", "kept", "mains", "parent", "points", "tag", "worth")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None) -> None:
         self.tag, self.parent, self.points = tag, parent, 0.0
         self.in_article = parent is not None and (parent.in_article or parent.tag in ARTICLES)
-        self.dropped = parent is not None and (parent.dropped or self._is_aside(attributes))
+        # An article's own header may hold its headline.
+        self.dropped = parent is not None and (parent.dropped or tag in DROPPED or (tag == "header" and not self.in_article))
+        self.aside = bool(attributes) and tag not in ARTICLES and self._is_aside(attributes)
+        self.articles, self.mains = int(tag == "article" and not self.dropped), int(tag == "main" and not self.dropped)
+        self.worth = 0.0
         self.kept: bool | None = None
 
     def _is_aside(self, attributes: str) -> bool:
-        if self.tag in DROPPED:
-            return True
-        if self.tag == "header":  # an article's own header may hold its headline
-            return not self.in_article
-        if not attributes or self.tag in ARTICLES:
-            return False
-        return any(ASIDE_WORDS.intersection(re.split("[^a-z]+", value.lower())) for value in NAMES.findall(attributes))
+        names = (re.split("[^a-z]+", name) for value in NAMES.findall(attributes) for name in value.lower().split())
+        return any(ASIDE_WORDS.intersection(words) and not MODIFIERS.intersection(words) for words in names)
 
 
 class Reader:
@@ -91,6 +95,7 @@ class Reader:
 
     def __init__(self, html: str) -> None:
         self.here = self.root = Element("html", "", None)
+        self.elements: list[Element] = []
         self.open: Counter[str] = Counter()
         self.blocks: list[tuple[Element, str, float]] = []
         self.parts: list[str] = []
@@ -103,6 +108,7 @@ class Reader:
                 self._tag(match["tag"].lower(), bool(match["close"]), match["rest"])
         self._text(html[position:])
         self._finish()
+        self._drop_asides()
 
     def _text(self, text: str) -> None:
         if text:
@@ -131,6 +137,7 @@ class Reader:
             if tag in ENDS:
                 self._leave(*ENDS[tag])
             self.here = Element(tag, attributes, self.here)
+            self.elements.append(self.here)
             self.open[tag] += 1
 
     def _leave(self, tags: frozenset[str], bounds: frozenset[str]) -> None:
@@ -147,12 +154,39 @@ class Reader:
             self.here = self.here.parent
 
 
+    def _drop_asides(self) -> None:
+        """Drops elements whose names hint at an aside. One that holds the page's article,
+        or most of its text even at a lower weight, is a wrapper and stays."""
+        for element, text, link_share in self.blocks:
+            element.worth += text_points(text, link_share)
+        for element in reversed(self.elements):
+            element.parent.worth += element.worth * (ASIDE_WEIGHT if element.aside else 1)
+            element.parent.articles += element.articles
+            element.parent.mains += element.mains
+        page = self.root.worth
+        for element in self.elements:
+            if element.parent.dropped:
+                element.dropped = True
+            elif element.aside and not element.dropped:
+                holds_article = element.mains or (element.articles and element.articles == self.root.articles)
+                if holds_article or 2 * ASIDE_WEIGHT * element.worth > page:
+                    page += (1 - ASIDE_WEIGHT) * element.worth
+                else:
+                    element.dropped = True
+        self.blocks = [block for block in self.blocks if not block[0].dropped]
+
+
+def text_points(text: str, link_share: float) -> float:
+    """What a block of text earns for its length and commas, less its share of links."""
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - link_share)
+
+
 def main_text(html: str) -> str:
     """The article of a page, one line per block; empty if the page has no text."""
     reader = Reader(html)
     best = reader.root
     for element, text, link_share in reader.blocks:
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - link_share)
+        points = text_points(text, link_share)
         ancestor = element.parent or element
         for divisor in DIVISORS:
             ancestor.points += points / divisor

@@ -14,6 +14,20 @@ def test_only_the_article_is_kept():
     assert main_text(page).split("\n") == ["Head & line", "First, with bold words", "second line", "one", "two", "third"]
 
 
+def test_wrappers_named_after_an_aside_are_kept():
+    text = "<p>Words, and words, and more of them.</p><p>The end.</p>"
+    for name in ("layout has-sidebar", "no-sidebar", "sidebar-layout", "banner"):
+        for inner in (f"<article>{text}</article>", f"<main>{text}</main>", f"<div>{text}</div>", text):
+            page = f"<body><nav>{ASIDE}</nav><div class='{name}'>{inner}<div class=sidebar><p>Aside.</p></div></div><div id=footer><p>Imprint.</p></div></body>"
+            expected = ["Words, and words, and more of them.", "The end."]
+            assert main_text(page).split("\n") == expected, page
+
+
+def test_comments_that_are_articles_are_dropped():
+    comments = f"<div id=comments><article>{ASIDE}</article></div>"
+    assert main_text(f"<main><article><p>Words, and words.</p></article>{comments}</main>") == "Words, and words."
+
+
 def test_container_with_most_points_is_kept_with_its_siblings():
     long = "<p>" + "Words, and words, " * 20 + "</p>"
     page = f"<body><div><a href=x>{'link text ' * 30}</a></div><div>{long}{long}</div><div>{long}</div><div><p>short</p></div></body>"

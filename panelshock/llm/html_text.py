@@ -2,8 +2,8 @@
 
 Every paragraph earns points for its length and its commas, less the share of
 its text that is links, and passes them to its ancestors. The container with
-most points holds the article. It is kept together with the siblings that have
-enough points of their own.
+most points holds the article. On a page that marks no article, all text beside
+that container is kept too, unless it is mostly links.
 """
 
 from __future__ import annotations
@@ -59,8 +59,10 @@ ENDS = {
     "td": (frozenset(["td", "th"]), frozenset(["tr", "table"])),
     "th": (frozenset(["td", "th"]), frozenset(["tr", "table"])),
 }
-#: Share of the best container's points that a sibling needs to be kept with it.
+#: Share of a marked article's points that a sibling needs to be kept with it.
 SIBLING_SHARE = 0.2
+#: Share of link text from which on a block or section beside the best container is dropped.
+MAX_LINK_SHARE = 0.5
 
 #: By what a paragraph's points are divided on their way up, from its container on.
 DIVISORS = (1, 2, 6, 9, 12, 15)
@@ -199,9 +201,15 @@ def main_text(html: str) -> str:
         while best.in_article:
             best = best.parent
 
+    kept = beside_article(reader, best) if best.tag in ARTICLES else beside_container(reader, best)
+    return "\n".join(text for (_, text, _), keep in zip(reader.blocks, kept, strict=True) if keep)
+
+
+def beside_article(reader: Reader, best: Element) -> list[bool]:
+    """Which blocks belong to a marked article or to siblings with enough points."""
     least = max(1.0, SIBLING_SHARE * best.points)
     best.kept = True
-    reader.root.kept = best is reader.root
+    reader.root.kept = False
 
     def kept(element: Element) -> bool:
         path = []
@@ -215,7 +223,31 @@ def main_text(html: str) -> str:
             one.kept = element.kept
         return bool(element.kept)
 
-    return "\n".join(text for element, text, _ in reader.blocks if kept(element))
+    return [kept(element) for element, _, _ in reader.blocks]
+
+
+def beside_container(reader: Reader, best: Element) -> list[bool]:
+    """Which blocks lie in the best container, or beside it or one of its ancestors
+    without being links for the most part, by themselves or as a whole section."""
+    ancestors = set()
+    above = best.parent
+    while above is not None:
+        ancestors.add(above)
+        above = above.parent
+    sections = {reader.root: reader.root}
+    for element in reader.elements:  # parents come first
+        sections[element] = element if element.parent in ancestors else sections[element.parent]
+    length: Counter[Element] = Counter()
+    links: Counter[Element] = Counter()
+    for element, text, link_share in reader.blocks:
+        length[sections[element]] += len(text)
+        links[sections[element]] += len(text) * link_share
+
+    def kept(element: Element, link_share: float) -> bool:
+        section = sections[element]
+        return section is best or section.tag in HEADLINES or link_share <= MAX_LINK_SHARE or links[section] <= MAX_LINK_SHARE * length[section]
+
+    return [kept(element, link_share) for element, _, link_share in reader.blocks]
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

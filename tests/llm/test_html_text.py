@@ -28,10 +28,20 @@ def test_comments_that_are_articles_are_dropped():
     assert main_text(f"<main><article><p>Words, and words.</p></article>{comments}</main>") == "Words, and words."
 
 
+def test_text_beside_the_best_container_is_kept():
+    long = "<p>" + "Words, and words, " * 20 + "</p>"
+    links = "<ul><li><a href=x>One</a></li><li><a href=y>Two</a></li></ul>"
+    body = f"<div class=body><div>{long}{long}</div><h3>Notes</h3><section><p>Short, but with a source.</p><p><a href=s>Source</a></p></section></div>"
+    page = f"<body><div>{links}</div><h1>Head</h1><p>Lead, with a <a href=z>link</a>.</p>{body}<blockquote>Quote.</blockquote>Loose text.<div>{links}</div></body>"
+    lines = main_text(page).split("\n")
+    assert [line for line in lines if len(line) < 100] == ["Head", "Lead, with a link.", "Notes", "Short, but with a source.", "Source", "Quote.", "Loose text."]
+    assert len(lines) == 9
+
+
 def test_container_with_most_points_is_kept_with_its_siblings():
     long = "<p>" + "Words, and words, " * 20 + "</p>"
     page = f"<body><div><a href=x>{'link text ' * 30}</a></div><div>{long}{long}</div><div>{long}</div><div><p>short</p></div></body>"
-    assert len(main_text(page).split("\n")) == 3
+    assert main_text(page).split("\n") == [("Words, and words, " * 20).strip()] * 3 + ["short"]
 
 
 def test_broken_markup_is_read_in_little_time():

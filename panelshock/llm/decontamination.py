@@ -5,6 +5,10 @@ are therefore written as templates: such words become typed placeholders. Equal
 windows of template words are found by a hash join, and a match counts only if
 the replaced values are consistent: what was one value in the benchmark item
 must be one value in the document.
+
+Short items, items full of values, and copies in another case have few or no
+equal templates. Windows of the words themselves, whatever their case, are
+therefore joined as well. An item of fewer words than a window is one window.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ UNITS = (
 )
 UNIT_KEYS = np.unique([word_hashes(unit.encode())[0] for unit in UNITS.split()])
 NUMBER, NAME, UNIT = (np.uint64(k) for k in mix(np.arange(1, 4, dtype=np.uint64)))
+#: Tells windows of plain words of each size from each other and from templates.
+LITERAL = mix(np.arange(4, 5 + WINDOW_WORDS, dtype=np.uint64))
 
 #: Bits of the table that tells, before the join, which windows a benchmark can hold.
 #: Its size is fixed. A very large benchmark only lets more windows pass to the join.
@@ -73,29 +79,35 @@ def template(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, values, numbers | units | names
 
 
-def template_windows(texts: DataFrame, table: np.ndarray | None = None) -> DataFrame:
-    """Windows of (id, text) rows: (id, window, place, n_words, slots), where slots are
-    the values behind the placeholders. With a table, only windows it may hold."""
+def template_windows(texts: DataFrame, table: np.ndarray | None = None, sizes: tuple[int, ...] = ()) -> DataFrame:
+    """Windows of (id, text) rows, as templates and as plain words: (id, window, place,
+    n_words, slots), where slots are the values behind a template's placeholders. With
+    a table, only windows it may hold. Plain words are taken in windows of the given
+    sizes, or else of the full size or the whole text if that is shorter."""
 
     def windows(batch: pa.RecordBatch) -> dict[str, object]:
         ids, hashes, places, words, slots = [], [], [], [], []
         for i, text in enumerate(text_bytes(batch)):
             names, values, replaced = template(text)
-            found = window_hashes(names, WINDOW_WORDS)
-            if not len(found):
+            if not len(names):
                 continue
             sums = np.cumsum(np.append(0, replaced))
-            usable = sums[WINDOW_WORDS:] - sums[:-WINDOW_WORDS] <= WINDOW_WORDS - MIN_LITERAL_WORDS
-            if table is not None:
-                bits = found % np.uint64(TABLE_BITS)
-                usable &= (table[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            for place in np.flatnonzero(usable).tolist():
-                part = slice(place, place + WINDOW_WORDS)
-                ids.append(i)
-                hashes.append(found[place])
-                places.append(place)
-                words.append(len(names))
-                slots.append(values[part][replaced[part]].view(np.int64))
+            few = sums[WINDOW_WORDS:] - sums[:-WINDOW_WORDS] <= WINDOW_WORDS - MIN_LITERAL_WORDS
+            kinds = [(window_hashes(names, WINDOW_WORDS), few, replaced)]
+            for size in sizes or (min(WINDOW_WORDS, len(names)),):
+                found = window_hashes(values, size) ^ LITERAL[size]
+                kinds.append((found, np.ones(len(found), dtype=bool), np.zeros_like(replaced)))
+            for found, usable, slotted in kinds:
+                if table is not None:
+                    bits = found % np.uint64(TABLE_BITS)
+                    usable = usable & ((table[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1)
+                for place in np.flatnonzero(usable).tolist():
+                    part = slice(place, place + WINDOW_WORDS)
+                    ids.append(i)
+                    hashes.append(found[place])
+                    places.append(place)
+                    words.append(len(names))
+                    slots.append(values[part][slotted[part]].view(np.int64))
         return {
             "id": batch.column("id").take(pa.array(ids, pa.int64())),
             "window": np.array(hashes, dtype=np.uint64).view(np.int64),
@@ -129,13 +141,15 @@ def find_leaks(
     """Benchmark items found in documents, one row per pair: (id, item, covered_words,
     item_words, changed_slots).
 
-    An item is found when half of its words, or twenty, lie in equal template
+    An item is found when half of its words, or twenty, lie in equal
     windows whose replaced values are consistent. ``changed_slots`` counts values
-    that differ from the benchmark's: 0 for a plain copy. NULL and empty texts, and
-    items of fewer than eight words, match nothing. Repeated items each get a row.
+    that differ from the benchmark's: 0 for a plain copy. Items of fewer than eight
+    words are found as plain copies only. NULL texts and texts without words match
+    nothing. Repeated items each get a row.
     """
     items = template_windows(id_and_text(benchmark, item_col, item_text_col))
-    found = template_windows(id_and_text(docs, id_col, text_col), window_table(items))
+    short = items.where(F.col("n_words") < WINDOW_WORDS).select("n_words").distinct().collect()
+    found = template_windows(id_and_text(docs, id_col, text_col), window_table(items), (WINDOW_WORDS, *(row.n_words for row in short)))
     items = items.select("window", F.col("id").alias("item"), F.col("place").alias("item_place"), F.col("n_words").alias("item_words"), F.col("slots").alias("item_slots"))
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("item_slots").alias("was"), F.col("slots").alias("is")))))
     # One occurrence of an item keeps its distance to the item's own word numbers.
@@ -145,7 +159,7 @@ def find_leaks(
         .agg(pairs.alias("pairs"), F.collect_set("item_place").alias("places"))
         .where(F.size(F.array_distinct(F.col("pairs")["was"])) == F.size("pairs"))
     )
-    everywhere = F.flatten(F.collect_list(F.flatten(F.transform("places", lambda p: F.sequence(p, p + WINDOW_WORDS - 1)))))
+    everywhere = F.flatten(F.collect_list(F.flatten(F.transform("places", lambda p: F.sequence(p, p + F.least(F.lit(WINDOW_WORDS), "item_words") - 1)))))
     return (
         occurrences.groupBy("id", "item", "item_words")
         .agg(

@@ -18,6 +18,20 @@ def test_copies_and_changed_questions_are_found(spark):
     assert found[0, 0].changed_slots == 0 and found[1, 0].changed_slots == 4
 
 
+def test_every_item_is_found_as_a_copy(spark):
+    items = [
+        "Name the capital of Peru",
+        "Solve 3 x + 4 y = 10 and 2 x - 5 y = 7",
+        "Did Anna, Ben, Carla, Dora and Emil meet Fritz, Gina or Hugo in Rome, Paris or Oslo?",
+        "Why?",
+    ]
+    copies = [FILLER + item + " " + FILLER for item in items]
+    found = leaks(spark, copies + [copy.lower() for copy in copies] + [copy.title() for copy in copies], items)
+    assert set(found) == {(4 * form + i, i) for form in range(3) for i in range(4)}
+    assert {row.changed_slots for row in found.values()} == {0}
+    assert all(row.covered_words == row.item_words for row in found.values())
+
+
 def test_inconsistent_values_are_no_copy(spark):
     item = "if Anna has 5 apples then Anna gives away 5 apples and how many does she keep now"
     same = item.replace("5", "7").replace("Anna", "Maria")

@@ -35,26 +35,33 @@ def matches(text: Column, kind: str) -> Column:
 
 
 def find_candidates(docs: DataFrame, id_col: str, text_col: str, owner_col: str, repository_col: str) -> DataFrame:
-    """One row per credential-like string: (id, owner, repository, kind, start, end,
-    credential), with positions in characters and the end exclusive."""
+    """One row per credential-like string: (id, digest, owner, repository, kind, start,
+    end, credential, repeated), with positions in characters and the end exclusive.
+    The digest tells texts of one id apart. Rows that repeat id and text give the same
+    strings again, all but one of them marked as repeated."""
     text = F.col(text_col).cast("string")
     rows = docs.select(
         F.col(id_col).alias("id"),
+        F.xxhash64(text).alias("digest"),
         F.col(owner_col).cast("string").alias("owner"),
         F.col(repository_col).cast("string").alias("repository"),
         F.explode(F.array_compact(F.array(*(matches(text, kind) for kind in PATTERNS)))).alias("of"),
-    ).select("id", "owner", "repository", "of.kind", F.posexplode("of.pairs").alias("place", "pair"))
-    earlier = Window.partitionBy("id", "kind").orderBy("place")
+    ).select("id", "digest", "owner", "repository", "of.kind", F.posexplode("of.pairs").alias("place", "pair"))
+    earlier = Window.partitionBy("id", "digest", "kind").orderBy("place")
+    copies = F.count(F.when(F.col("place") == 0, 1)).over(earlier)  # each place comes once per copy
     value = F.col("pair.value")
-    start = F.sum(F.col("pair.gap") + F.coalesce(F.length(value), F.lit(0))).over(earlier) - F.length(value)
+    total = F.sum(F.col("pair.gap") + F.coalesce(F.length(value), F.lit(0))).over(earlier)
     credential = F.when(F.col("kind") == "assign", F.regexp_extract(value, *PATTERNS["assign"])).otherwise(value)
-    found = rows.select("id", "owner", "repository", "kind", start.alias("start"), value.alias("value"), credential.alias("credential"))
+    placed = rows.select("id", "digest", "owner", "repository", "kind", value.alias("value"), credential.alias("credential"), total.alias("total"), copies.alias("copies"), F.row_number().over(earlier).alias("number"))
+    found = placed.withColumn("start", F.expr("total div copies") - F.length("value")).withColumn("repeated", (F.col("number") - 1) % F.col("copies") != 0)
     mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[a-z]") & F.col("value").rlike("[A-Z]")
     return found.where(
         F.col("value").isNotNull()
         & ((F.col("kind") != "assign") | (F.length("credential") >= MIN_ASSIGNED))
         & ((F.col("kind") != "token") | mixed)
-    ).select("id", "owner", "repository", "kind", "start", (F.col("start") + F.length("value")).alias("end"), F.sha2("credential", 256).alias("credential"))
+    ).select(
+        "id", "digest", "owner", "repository", "kind", "start", (F.col("start") + F.length("value")).alias("end"), F.sha2("credential", 256).alias("credential"), "repeated"
+    )
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
@@ -87,7 +94,8 @@ def scan_secrets(
     when at most ``max_owners`` owners have them. ``n_live`` counts the listed
     strings with so few owners, ``n_shared`` the widely copied ones. A NULL owner
     counts as one owner. NULL and empty texts have no spans and zero counts.
-    ``base_sha256`` digests the spans of the first three kinds. ``id`` must be unique.
+    ``base_sha256`` digests the spans of the first three kinds. Ids may repeat or be
+    NULL: each row gets the spans of its own text.
     """
     candidates = find_candidates(docs, id_col, text_col, owner_col, repository_col)
     live = F.col("n_owners") <= max_owners
@@ -96,8 +104,8 @@ def scan_secrets(
     base = F.col("kind").isin(*BASE_KINDS)
     found = (
         candidates.join(ownership(candidates), "credential")
-        .where(base | live)
-        .groupBy("id")
+        .where((base | live) & ~F.col("repeated"))
+        .groupBy("id", "digest")
         .agg(
             *(F.count(F.when(F.col("kind") == kind, 1)).alias(f"n_{kind}") for kind in BASE_KINDS),
             F.sort_array(F.collect_list(F.when(base, span))).alias("base"),
@@ -106,7 +114,9 @@ def scan_secrets(
             F.count(F.when(~live, 1)).alias("n_shared"),
         )
     )
-    joined = docs.select(F.col(id_col).alias("id")).join(found, "id", "left")
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col).cast("string")).alias("digest"))
+    found = found.withColumnsRenamed({"id": "found_id", "digest": "found_digest"})
+    joined = rows.join(found, F.col("id").eqNullSafe(F.col("found_id")) & (F.col("digest") == F.col("found_digest")), "left")
 
     def zero(name: str) -> Column:
         return F.coalesce(F.col(name), F.lit(0)).alias(name)

@@ -37,5 +37,14 @@ def test_copied_examples_are_told_from_keys_of_one_owner(spark):
     assert [found[i].n_live for i in range(4)] == [0, 0, 1, 2]
 
 
+def test_ids_may_repeat_or_be_null(spark):
+    one, two = "token = abcdef123456789 and deadbeefdeadbeef, 0123456789abcdef", "see deadbeefdeadbeef"  # made up
+    rows = [(1, one, "a"), (1, one, "a"), (1, one, "b"), (1, two, "a"), (None, one, "a"), (None, two, "a"), (None, two, "a"), (None, None, "a")]
+    found = scan_secrets(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    spans = {text: ",".join(f"{k}:{a}:{b}" for a, _, k, b in expected(text or "")) for text in (one, two, None)}
+    assert sorted((str(row.doc_id), row.spans) for row in found) == sorted((str(i), spans[text]) for i, text, _ in rows)
+    assert sorted(row.n_hex for row in found) == [0, 1, 1, 1, 2, 2, 2, 2]
+
+
 def test_empty_table(spark):
     assert scan_secrets(documents(spark, ["a"]).where("false")).count() == 0

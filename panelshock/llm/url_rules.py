@@ -133,7 +133,7 @@ def judge_urls(
         for url in batch.column("url").to_pylist():
             host, path = split_url(url)
             rule = host_rule(host, path, by_host)
-            pattern = index.match(url.lower()) if rule is None and index and host else None
+            pattern = index.match(url.lower()) if rule is None and index and url is not None else None
             hosts.append(host)
             paths.append(path)
             names.append(rule and rule.host + rule.path)

@@ -13,6 +13,7 @@ CASES = {
     "http://casino-win.example.org/en/1": ("casino-win.example.org", "/en/1", None, "block"),
     "http://x.net?q=/": ("x.net", "", None, "allow"),
     "no scheme": ("", "", None, "allow"),
+    "casino-win.example.com/en/1": ("", "", None, "block"),
     "": ("", "", None, "allow"),
     None: ("", "", None, "allow"),
 }

@@ -7,10 +7,27 @@ TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import string
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelshock.llm import byte_pairs, decontamination, html_text, language_id, personal_data, quality, secret_scan, similarity_join, token_counts, url_rules
+from panelshock.llm import (
+    byte_pairs,
+    decontamination,
+    document_ranking,
+    html_text,
+    language_id,
+    manifest,
+    personal_data,
+    quality,
+    secret_scan,
+    similarity_join,
+    token_counts,
+    url_rules,
+    vector_search,
+)
 from panelshock.sources.tables import table_path
 
 
@@ -18,6 +35,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def reference_sql(name: str) -> str:
+    """SQL that states what a query returns, from the file of that name beside this one."""
+    return Path(__file__).with_name(f"{name}.sql").read_text()
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data."""
     return personal_data.detect_personal_data(read(spark, data_dir, "documents"))
@@ -72,3 +94,30 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages may be used, judged by their address."""
     return url_rules.judge_urls(read(spark, data_dir, "pages"))
+
+
+def manifest_entries(documents: DataFrame) -> DataFrame:
+    """Manifest entry of each document, and whether its proof tells a changed text. A third
+    of the texts, chosen by a checksum of the id, is lower-cased before it is verified."""
+    text = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    offered = manifest.row_digest([text if name == "text" else F.col(name) for name in manifest.DOCUMENT_COLUMNS])
+    entries = manifest.build_manifest(documents, keep={"offered": offered})
+    beside = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
+    return entries.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(beside, ""), 256).alias("proof_sha256"), manifest.fold_proof(F.col("offered"), F.col("proof")).alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest entry of each document; see ``manifest_entries``."""
+    return manifest_entries(read(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return vector_search.nearest_vectors(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return document_ranking.rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))

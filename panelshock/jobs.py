@@ -142,6 +142,11 @@ def lag_significance(spark: SparkSession, data_dir: str, root: str | None = None
     return models.lag_significance(_daily(spark, data_dir, root))
 
 
+def search_causality(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Whether past food shocks help to predict each region's search signal beyond its own past."""
+    return models.search_causality(_daily(spark, data_dir, root))
+
+
 def lag_regression(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per region, OLS of signal at row t on an intercept and shock_index at rows t, t - 1, ..., t -
     max_lag. Rows missing any value are dropped; regions with fewer usable rows than terms or

@@ -144,15 +144,17 @@ def shock_threshold(daily: DataFrame) -> DataFrame:
     )
 
 
-def threshold_value(daily: DataFrame):
-    """The global threshold as a scalar subquery Column, evaluated inside the plan."""
-    return daily.agg(F.avg("shock_index")).scalar()
+def with_threshold(daily: DataFrame) -> tuple[DataFrame, Column]:
+    """The daily table, and its global threshold as a scalar subquery evaluated inside the
+    plan. The table is one row per region-day; it is stored once, since both read it."""
+    daily = computed_once(daily, "region-daily")
+    return daily, daily.agg(F.avg("shock_index")).scalar()
 
 
 def shock_summary(daily: DataFrame) -> DataFrame:
     """Per region: mean and maximum shock_index and the count of days strictly above
     the global threshold."""
-    threshold = threshold_value(daily)
+    daily, threshold = with_threshold(daily)
     return daily.groupBy("region").agg(
         F.avg("shock_index").alias("mean_abs_shock"),
         F.max("shock_index").alias("max_shock"),

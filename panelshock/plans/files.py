@@ -15,7 +15,8 @@ EXPECTED_HEADER = ("Time", "bansos")
 
 # One CSV field with the comma before it: quoted (a doubled quote inside stands for
 # one quote) or bare. The comma keeps the match of an empty field from being empty.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# Its runs never give characters back, so a field of any length needs no deep stack.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def region_folder_scan(landed: DataFrame) -> DataFrame:
@@ -86,23 +87,31 @@ def late_file_report(landed: DataFrame, cells: DataFrame, rows: DataFrame) -> Da
     """Workbooks and daily exports that landed after another file of the same region and
     kind covering a later period; overtaken_by counts those files.
 
-    The count runs over one window per (region, role), ordered by first day: the frame
-    of strictly later periods is gathered and its earlier landings counted. A window
-    partition holds the files of one region and kind, one per covered period.
+    The files of a region and kind are numbered by their first day, and the numbers halved
+    again and again. Any two of them part in exactly one halving, the later period in the
+    upper half. So each file in a lower half counts the earlier landings of the upper one,
+    by a running count in landing order. A file takes part once per halving, which is
+    the logarithm of the number of periods.
     """
     roles = file_roles(landed).where(F.col("role").isin(paths.ROLE_WORKBOOK, paths.ROLE_DAILY))
     files = roles.join(landed.select("file_path", "landed_at"), "file_path").join(
         _file_periods(cells, rows), "file_path"
     )
-    later_periods = (
-        Window.partitionBy("region", "role")
-        .orderBy(F.unix_date("first_day"))
-        .rangeBetween(1, Window.unboundedFollowing)
+    by_period = Window.partitionBy("region", "role").orderBy("first_day")
+    numbered = files.withColumn("number", F.dense_rank().over(by_period) - 1)
+    last = F.max("number").over(Window.partitionBy("region", "role"))
+    halved = (
+        numbered.withColumn("last", last)
+        .withColumn("bit", F.explode(F.expr("sequence(0, length(bin(last)) - 1)")))
+        .withColumn("half", F.expr("shiftright(number, bit + 1)"))
+        .withColumn("is_later", F.expr("shiftright(number, bit) % 2 = 1"))
     )
-    later_landings = F.collect_list("landed_at").over(later_periods)
-    overtaken = F.size(F.filter(later_landings, lambda t: t < F.col("landed_at")))
+    # Of files that landed at the same time, the lower half comes first and counts no other.
+    landed_before = Window.partitionBy("region", "role", "bit", "half").orderBy("landed_at", "is_later").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = halved.withColumn("overtaken", F.count_if("is_later").over(landed_before)).where(~F.col("is_later"))
     return (
-        files.select("file_path", "region", "role", "first_day", "last_day", "landed_at", overtaken.cast("bigint").alias("overtaken_by"))
+        counted.groupBy("file_path", "region", "role", "first_day", "last_day", "landed_at")
+        .agg(F.sum("overtaken").alias("overtaken_by"))
         .where(F.col("overtaken_by") > 0)
     )
 

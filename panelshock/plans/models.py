@@ -1,16 +1,17 @@
 """Statistical models on the region daily series: a distributed-lag regression,
-a multi-horizon signal forecast and a permutation test of the best lag."""
+a multi-horizon signal forecast, a permutation test of the best lag and a test of
+whether shocks help to predict the signal."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelshock.config import MAX_LAG
-from panelshock.functions.stats import pearson_or_zero, zero_filled
 from panelshock.operators.regression import fit_long, fit_wide
-from panelshock.operators.series import lead_pairs, series_window
-from panelshock.plans.analytics import best_lag, lag_profile
+from panelshock.operators.series import series_window
+from panelshock.operators.series_models import compare_nested, lagged_correlations, map_series
 
 
 def lag_regression(daily: DataFrame, max_lag: int = 7) -> DataFrame:
@@ -89,39 +90,43 @@ def lag_significance(daily: DataFrame, max_lag: int = MAX_LAG, permutations: int
     profile is recomputed exactly as for the observed data and its best
     correlation kept. ``p_value = (1 + exceed) / (1 + permutations)``, where
     ``exceed`` counts rotations whose best correlation reaches the observed one.
-    All rotations are rows of one distributed plan, keyed by (region, shift).
+    A region's series is gathered once, as an array, and rotated there.
     """
-    w = series_window(["region"])
-    indexed = daily.select(
-        "region",
-        "shock_index",
-        "signal",
-        (F.row_number().over(w) - 1).alias("t"),
-        F.count(F.lit(1)).over(Window.partitionBy("region")).alias("n"),
-    ).where(F.col("n") - 2 * max_lag - 1 >= permutations)
-    shifts = indexed.select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(permutations))).alias("b")
-    ).withColumn("s", max_lag + 1 + F.floor((F.col("b") - 1) * (F.col("n") - 2 * max_lag - 1) / permutations))
-    xs = shifts.select("region", "b", "t", "shock_index")
-    ys = shifts.select("region", "b", F.pmod(F.col("t") - F.col("s"), F.col("n")).alias("t"), "signal")
-    rotated = xs.join(ys, ["region", "b", "t"])
-    pairs = lead_pairs(rotated, ["region", "b"], "shock_index", "signal", max_lag, day="t")
-    null_best = (
-        pairs.groupBy("region", "b", "lag_days")
-        .agg(pearson_or_zero(zero_filled("shock_index"), zero_filled("signal")).alias("r"))
-        .groupBy("region", "b")
-        .agg(F.max(F.round("r", 12)).alias("r_best"))
-    )
-    observed = best_lag(lag_profile(daily, max_lag))
-    exceed = null_best.join(observed.select("region", "correlation"), "region").groupBy("region").agg(
-        F.count_if(F.col("r_best") >= F.round("correlation", 12)).alias("exceed"),
-        F.count(F.lit(1)).alias("permutations"),
-    )
-    return observed.join(exceed, "region", "left").select(
-        "region",
-        "lag_days",
-        "correlation",
-        F.coalesce("permutations", F.lit(0)).cast("bigint").alias("permutations"),
-        F.coalesce("exceed", F.lit(0)).cast("bigint").alias("exceed"),
-        ((F.col("exceed") + 1) / (F.col("permutations") + 1)).alias("p_value"),
-    )
+
+    def test(shock: np.ndarray, signal: np.ndarray) -> tuple:
+        shock, signal = np.nan_to_num(shock), np.nan_to_num(signal)
+        profile = lagged_correlations(shock, signal, max_lag)
+        best = int(np.argmax(profile.round(12)))
+        free = len(shock) - 2 * max_lag - 1
+        if free < permutations:
+            return best, profile[best], 0, 0, None
+        shifts = [max_lag + 1 + number * free // permutations for number in range(permutations)]
+        rotated = [lagged_correlations(shock, np.roll(signal, shift), max_lag).round(12).max() for shift in shifts]
+        exceed = int((np.array(rotated) >= profile[best].round(12)).sum())
+        return best, profile[best], permutations, exceed, (exceed + 1) / (permutations + 1)
+
+    result = "lag_days int, correlation double, permutations bigint, exceed bigint, p_value double"
+    return map_series(daily, "region", ["shock_index", "signal"], test, result)
+
+
+def search_causality(daily: DataFrame, lags: int = MAX_LAG) -> DataFrame:
+    """Whether past food shocks help to predict each region's search signal (a Granger test).
+
+    The full model explains the signal by its own last ``lags`` rows and those of the shock
+    index, the restricted one by its own alone. Both are fitted by least squares over the
+    rows where all these values exist, ``used_rows`` in number. ``f_stat`` compares their
+    errors, and ``p_value`` is the probability of a larger one by chance, to 6 decimals.
+    Both are NULL with too few rows, with linearly dependent terms (a constant series, for
+    instance) or when the full model leaves no error. The scale of a series has no effect.
+    """
+
+    def test(shock: np.ndarray, signal: np.ndarray) -> tuple:
+        if len(signal) <= lags:
+            return 0, None, None
+        past = [np.lib.stride_tricks.sliding_window_view(values[:-1], lags) for values in (signal, shock)]
+        rows = np.column_stack([np.ones(len(signal) - lags), *past, signal[lags:]])
+        rows = rows[np.isfinite(rows).all(axis=1)]
+        value, chance = compare_nested(rows[:, :-1], rows[:, -1], lags)
+        return len(rows), value, None if chance is None else round(chance, 6)
+
+    return map_series(daily, "region", ["shock_index", "signal"], test, "used_rows bigint, f_stat double, p_value double")

@@ -13,7 +13,7 @@ from panelshock.config import ALLOWED_ITEMS, MAX_LAG, TOP_N
 from panelshock.functions.stats import pairwise, pearson_or_zero
 from panelshock.operators.ranking import top_n
 from panelshock.operators.series import lead_pairs, series_window
-from panelshock.plans.analytics import threshold_value
+from panelshock.plans.analytics import with_threshold
 
 # ---------------------------------------------------------------- ranked lists
 
@@ -67,7 +67,7 @@ def region_series(daily: DataFrame, region: str | Column | None = None) -> DataF
 def yearly_shock_summary(daily: DataFrame) -> DataFrame:
     """Per region and calendar year: days, mean and maximum shock index, and days above
     the one global threshold computed over all years."""
-    threshold = threshold_value(daily)
+    daily, threshold = with_threshold(daily)
     return daily.groupBy("region", F.year("day").alias("year")).agg(
         F.count(F.lit(1)).alias("days"),
         F.avg("shock_index").alias("mean_abs_shock"),
@@ -79,7 +79,7 @@ def yearly_shock_summary(daily: DataFrame) -> DataFrame:
 def monthly_panel(daily: DataFrame) -> DataFrame:
     """Per region and month: days, mean shock index, shock days above the global
     threshold, mean signal and days with a signal."""
-    threshold = threshold_value(daily)
+    daily, threshold = with_threshold(daily)
     return daily.groupBy("region", F.trunc("day", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("days"),
         F.avg("shock_index").alias("mean_shock_index"),
@@ -244,7 +244,7 @@ def approx_item_price_quantiles(prices: DataFrame, accuracy: int = 10000) -> Dat
 def shock_event_response(daily: DataFrame, max_lag: int = MAX_LAG) -> DataFrame:
     """Average signal k rows after each shock day (shock index above the global
     threshold), beside the region's mean signal, for k = 0..max_lag."""
-    threshold = threshold_value(daily)
+    daily, threshold = with_threshold(daily)
     pairs = lead_pairs(daily, ["region"], "shock_index", "signal", max_lag)
     after = (
         pairs.where(F.col("shock_index") > threshold)

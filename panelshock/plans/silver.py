@@ -16,7 +16,6 @@ from panelshock.config import ALLOWED_ITEMS, PRICE_ROOT, SIGNAL_ROOT
 from panelshock.functions import paths
 from panelshock.functions.parsing import (
     decimal_number,
-    iso_date,
     month_start,
     strict_iso_date,
     with_day,
@@ -101,13 +100,14 @@ def daily_rows(rows: DataFrame) -> DataFrame:
 
 def anchor_rows(rows: DataFrame) -> DataFrame:
     """Rows of the monthly anchor files ``trends/<region>/anchor_<region>.csv``:
-    region, month (first of the month) and anchor."""
+    region, month (first of the month) and anchor. Non-empty time text that is no date
+    fails the job."""
     return (
         _trend_files(rows)
         .where(paths.is_anchor_file("file_path"))
         .select(
             paths.region_of("file_path").alias("region"),
-            month_start(iso_date("time_text")).alias("month"),
+            month_start(strict_iso_date("time_text", "anchor month")).alias("month"),
             decimal_number("value_text").alias("anchor"),
         )
     )
@@ -158,9 +158,8 @@ def _merged_trend_rows(rows: DataFrame) -> DataFrame:
     classified = _trend_files(rows).select(
         paths.region_of("file_path").alias("region"), kind.alias("_kind"), "time_text", "value_text"
     ).where(F.col("_kind").isNotNull())
-    date = F.when(
-        F.col("_kind") == "daily", strict_iso_date("time_text", "search export day")
-    ).otherwise(month_start(iso_date("time_text")))
+    day = strict_iso_date("time_text", "day of a search file")
+    date = F.when(F.col("_kind") == "daily", day).otherwise(month_start(day))
     return (
         classified.select("region", "_kind", date.alias("date"), decimal_number("value_text").alias("value"))
         .groupBy("region", "_kind", "date")

@@ -1,6 +1,7 @@
 """Edge cases of parsing, file roles, failures and undefined statistics."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -233,3 +234,35 @@ def test_header_dialect_edge_cases(spark):
     assert (got["trends/r/c.csv"]["dialect"], got["trends/r/c.csv"]["names"]) == ("plain", ["Time", "bansos"])
     assert (got["trends/r/d.csv"]["dialect"], got["trends/r/d.csv"]["names"]) == ("wrapped", ["Time", "bansos", "x"])
     assert got["trends/r/d.csv"]["valid"] is False
+
+
+def test_very_long_header_lines_give_a_row(spark):
+    lines = {"a": '"' + "x" * 1_000_000 + '"', "b": '"' + '""' * 500_000 + '",b', "c": "y" * 1_000_000 + ",b"}
+    landed = builders.landed_files(spark, [(i, f"trends/a/{name}.csv", 1, dt.datetime(2022, 1, 1), line) for i, (name, line) in enumerate(lines.items())])
+    found = {r["file_path"][-5]: (r["fields"], r["dialect"], r["valid"]) for r in files.csv_header_dialects(landed).collect()}
+    assert found == {"a": (1, "wrapped", False), "b": (2, "plain", False), "c": (2, "plain", False)}
+
+
+def test_unreadable_anchor_dates_fail(spark):
+    daily = {"trends/a/a.csv": [("2021-12-01", "10")]}
+    empty = builders.trend_rows(spark, daily | {"trends/a/anchor_a.csv": [("2021-12-01", "50"), (None, "1"), ("", "2")]})
+    assert silver.signal_silver(empty).count() == 1 and silver.anchor_csv_scan(empty).count() == 1
+    bad = builders.trend_rows(spark, daily | {"trends/a/anchor_a.csv": [("2021-12-01", "50"), ("2022-13-01", "1")]})
+    for job in (silver.signal_silver, silver.anchor_csv_scan):
+        with pytest.raises(Exception, match="unreadable .*2022-13-01"):
+            job(bad).collect()
+
+
+def test_late_files_equal_a_comparison_of_all_pairs(spark):
+    chance = random.Random(4)
+    books, landed = {}, []
+    for i in range(60):
+        path = f"pihps/{chance.choice('ab')}/{i}.xlsx"
+        first = dt.date(2021, 1, 1) + dt.timedelta(days=chance.randrange(25))
+        books[path] = {"Beras": {first.strftime("%d/%m/%Y"): "1"}}
+        landed.append((i, path, 1, dt.datetime(2022, 1, 1 + chance.randrange(20)), None))
+    found = files.late_file_report(builders.landed_files(spark, landed), builders.price_cells(spark, books), builders.trend_rows(spark, {}))
+    days = {path: dt.datetime.strptime(next(iter(items["Beras"])), "%d/%m/%Y") for path, items in books.items()}
+    times = {path: time for _, path, _, time, _ in landed}
+    expected = {p: sum(q.split("/")[1] == p.split("/")[1] and days[q] > days[p] and times[q] < times[p] for q in books) for p in books}
+    assert {r["file_path"]: r["overtaken_by"] for r in found.collect()} == {p: n for p, n in expected.items() if n}

@@ -38,9 +38,10 @@ def test_top_k_reports_keep_only_k_rows_per_task(spark, data_root):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_threshold_is_a_subquery_of_partial_means(spark, data_root):
-    plan = _plan(jobs.shock_summary(spark, f"{data_root}/sf0.01"))
-    assert "Subquery" in plan
+@pytest.mark.parametrize("name", ["shock_summary", "monthly_panel", "shock_event_response"])
+def test_threshold_reads_the_stored_region_days(spark, data_root, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.01"))
+    assert "Subquery" in plan and "price_cells" not in plan
     # The only single-partition exchange gathers one partial mean per task.
     assert plan.count("SinglePartition") == 1
     assert "partial_avg(shock_index" in plan

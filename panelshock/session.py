@@ -60,3 +60,27 @@ def computed_once(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class WorkingTables:
+    """Working tables of one run, in a new folder of its own under the checkpoint root."""
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark, self.folder, self.count = spark, new_work_dir(spark, name), 0
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """``table``, written and read back."""
+        self.count += 1
+        path = f"{self.folder}/{self.count}"
+        table.write.parquet(path)
+        return self.spark.read.schema(table.schema).parquet(path)
+
+    def result(self, table: DataFrame) -> DataFrame:
+        """As ``keep``, for the run's result, which needs none of the other tables any more.
+        They are deleted."""
+        stored = self.keep(table)
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        for number in range(1, self.count):
+            path = hadoop.Path(f"{self.folder}/{number}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        return stored

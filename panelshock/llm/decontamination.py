@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelshock.llm.texts import SPACE, id_and_text, map_columns, mix, text_bytes, window_hashes, word_hashes
+from panelshock.llm.texts import SPACE, id_and_text, map_columns, mix, number_rows, text_bytes, window_hashes, word_hashes
 
 WINDOW_WORDS = 8
 #: Words of a window that must not be placeholders.
@@ -169,3 +169,11 @@ def find_leaks(
         .where((100 * F.col("covered_words") >= MIN_COVERED_PERCENT * F.col("item_words")) | (F.col("covered_words") >= MIN_COVERED_WORDS))
         .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "covered_words", "item_words", "changed_slots")
     )
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark item, whatever their ids. ``docs``
+    must give its rows in the same order each time it is read, as a stored table does."""
+    rows, number = number_rows(docs)
+    leaks = find_leaks(rows, benchmark, number, text_col).select(number).distinct()
+    return rows.join(leaks, number, "left_anti").select(*docs.columns)

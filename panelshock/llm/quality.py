@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelshock.llm.texts import SPACE, map_columns, text_bytes, window_hashes, word_hashes
+from panelshock.llm.texts import SPACE, map_columns, slices, text_bytes, window_hashes, word_hashes
 from panelshock.session import new_work_dir
 
 WINDOW_WORDS = 8
@@ -231,7 +231,7 @@ def keep_good_documents(
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield batch.filter(pa.array(verdicts(*measure_all(text_bytes(batch, text_col)), references, limits)[1]))
+            for part in slices(batch):
+                yield part.filter(pa.array(verdicts(*measure_all(text_bytes(part, text_col)), references, limits)[1]))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -3,15 +3,17 @@
 Two texts that share enough n-grams share one among the first few, if both list
 theirs in the same order. With rare n-grams first, few texts meet there by chance.
 Texts therefore meet by the n-grams of their prefix, and each pair that passes the
-filters on length, position and suffix is compared once.
+filters on length, position and suffix is compared once. An n-gram counts as rare as its
+rarest word, since no more texts can have it. Words are few enough to be counted in a
+table of fixed size, whatever the corpus.
 
 Groups of near copies need more care: thousands of texts may share every n-gram of
 a prefix, and their pairs would be the square of the group's size. Members of such
-long lists are gathered once under a common leader and dealt into blocks of bounded
-size. Two blocks at a time are compared by a product of their 0/1 matrices, which
-takes a thousandth of the time of single comparisons, and only say which of their
-members belong together. No link is lost, no pair leaves the task, and no task holds
-a whole group.
+long lists are gathered once under a common leader and compared with it. Those that are
+linked to it belong together, and their pairs need no comparison. Only the others are
+compared with all members, in blocks of bounded size: a product of two blocks' 0/1
+matrices takes a thousandth of the time of single comparisons. No link is lost, no pair
+leaves the task, and no task holds a whole group.
 """
 
 from __future__ import annotations
@@ -22,15 +24,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelshock.llm.texts import id_and_text, map_columns, shingle_set, text_bytes
-from panelshock.session import new_work_dir
+from panelshock.llm.texts import map_columns, number_rows, shingle_set, slices, text_bytes, window_hashes, word_hashes
+from panelshock.session import WorkingTables
 
-#: Counters for the frequency of n-grams. Those that share a counter only look more
+#: Counters for the frequency of words. Those that share a counter only look more
 #: frequent than they are, which changes the order but no result.
-COUNTERS = 1 << 16
+COUNTERS = 1 << 17
 
 #: Members of a list up to which pairs are compared one by one; longer lists go to blocks.
 SHORT_LIST = 16
@@ -55,27 +57,14 @@ class Similarity(NamedTuple):
     percent: int = 80
 
 
-class Work:
-    """Working tables of one run in the shared folder, where all executors see them."""
-
-    def __init__(self, spark: SparkSession, name: str) -> None:
-        self.spark, self.folder, self.count = spark, new_work_dir(spark, name), 0
-
-    def keep(self, table: DataFrame) -> DataFrame:
-        self.count += 1
-        path = f"{self.folder}/{self.count}"
-        table.write.parquet(path)
-        return self.spark.read.schema(table.schema).parquet(path)
-
-
-def gram_frequency(texts: DataFrame, words: int) -> np.ndarray:
-    """How many texts hold an n-gram, per counter. Summed up on the executors."""
+def word_frequency(texts: DataFrame) -> np.ndarray:
+    """How many texts have a word, per counter. Summed up on the executors."""
 
     def count(batches):
         total = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
             for text in text_bytes(batch):
-                total += np.bincount(shingle_set(text, words) % np.uint64(COUNTERS), minlength=COUNTERS)
+                total[np.unique(word_hashes(text, lower=True) % np.uint64(COUNTERS))] += 1
         places = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(places, pa.int32()), pa.array(total[places])], names=["counter", "texts"])
 
@@ -86,8 +75,17 @@ def gram_frequency(texts: DataFrame, words: int) -> np.ndarray:
     return frequency
 
 
-def rare_first(grams: np.ndarray, frequency: np.ndarray) -> np.ndarray:
-    return grams[np.lexsort((grams, frequency[grams % np.uint64(COUNTERS)]))]
+def grams_by_rarity(text: bytes, size: int, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """The set of a text's n-grams, sorted; the same with rare ones first; and how many of
+    these have a word that no other text has, so that they can't be shared."""
+    words = word_hashes(text, lower=True)
+    if not len(words):
+        return words, words, 0
+    size = min(size, len(words))
+    grams, place = np.unique(window_hashes(words, size), return_index=True)
+    rarity = np.lib.stride_tricks.sliding_window_view(frequency[words % np.uint64(COUNTERS)], size).min(axis=1)[place]
+    order = np.lexsort((grams, rarity))
+    return grams, grams[order], int((rarity == 1).sum())
 
 
 def range_counts(grams: np.ndarray) -> np.ndarray:
@@ -107,22 +105,32 @@ def most_in_common(one: np.ndarray, two: np.ndarray) -> int:
 
 
 def signatures(texts: DataFrame, like: Similarity, frequency: np.ndarray) -> DataFrame:
-    """Per text: the size of its set, a digest that equal sets share, its prefix, and
-    counts per range of hashes for the suffix filter."""
+    """Per text: the size of its set, a digest that equal sets share, its prefix without
+    n-grams that no other text has, how many of these there were, and counts per range of
+    hashes for the suffix filter."""
 
     def sign(batch: pa.RecordBatch) -> dict[str, object]:
-        sizes, digests, prefixes, ranges = [], [], [], []
+        sizes, digests, prefixes, alone, ranges = [], [], [], [], []
         for text in text_bytes(batch):
-            grams = shingle_set(text, like.words)
+            grams, rare_first, single = grams_by_rarity(text, like.words, frequency)
             least = -(-like.percent * len(grams) // 100)  # what a similar set must share
             sizes.append(len(grams))
             digests.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
-            prefixes.append(rare_first(grams, frequency)[: len(grams) - least + 1].tobytes() if len(grams) else b"")
+            prefixes.append(rare_first[single : len(grams) - least + 1].tobytes() if len(grams) else b"")
+            alone.append(single)
             ranges.append(range_counts(grams).tobytes())
-        return {"id": batch.column("id"), "size": pa.array(sizes, pa.int32()), "digest": digests, "prefix": prefixes, "ranges": ranges}
+        return {
+            "id": batch.column("id"),
+            "name": batch.column("name"),
+            "size": pa.array(sizes, pa.int32()),
+            "digest": digests,
+            "prefix": prefixes,
+            "alone": pa.array(alone, pa.int32()),
+            "ranges": ranges,
+        }
 
-    kind = texts.schema["id"].dataType.simpleString()
-    return map_columns(texts, f"id {kind}, size int, digest binary, prefix binary, ranges binary", sign)
+    kind = texts.schema["name"].dataType.simpleString()
+    return map_columns(texts, f"id bigint, name {kind}, size int, digest binary, prefix binary, alone int, ranges binary", sign, sliced=True)
 
 
 def prefix_lists(sets: DataFrame) -> DataFrame:
@@ -136,11 +144,10 @@ def prefix_lists(sets: DataFrame) -> DataFrame:
             "key": np.concatenate(prefixes),
             "id": batch.column("id").take(rows),
             "size": batch.column("size").take(rows),
-            "place": pa.array(np.concatenate([np.arange(n) for n in counts]), pa.int32()),
+            "place": pa.array(np.concatenate([np.arange(n) + start for n, start in zip(counts, batch.column("alone").to_pylist(), strict=True)]), pa.int32()),
         }
 
-    kind = sets.schema["id"].dataType.simpleString()
-    return map_columns(sets, f"key bigint, id {kind}, size int, place int", spread)
+    return map_columns(sets, "key bigint, id bigint, size int, place int", spread, sliced=True)
 
 
 def shared_lists(members: DataFrame) -> DataFrame:
@@ -203,16 +210,26 @@ def suffix_filter(pairs: DataFrame, classes: DataFrame, like: Similarity) -> Dat
     return map_columns(pairs.join(one, "id").join(two, "other"), f"id {kind}, other {kind}, passes boolean", check).where("passes").select("id", "other")
 
 
-def block_members(shared: DataFrame) -> DataFrame:
-    """Members of long lists: (leader, one, two, id), a row for each two blocks that the
-    member's own is compared in. All who share a long list share its leader."""
-    led = shared.where(F.col("members") > SHORT_LIST).groupBy("leader", "id").agg(F.first("size").alias("size"))
-    needed = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_GRAMS))
-    dealt = led.join(led.groupBy("leader").agg(needed.cast("int").alias("blocks")), "leader")
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block")))
-    rows = dealt.withColumn("block", block).withColumn("against", F.explode(others))
-    return rows.select("leader", F.least("block", "against").alias("one"), F.greatest("block", "against").alias("two"), "id")
+def long_list_members(shared: DataFrame) -> DataFrame:
+    """Members of long lists under their leaders: (id, other, size), other being the leader."""
+    return shared.where(F.col("members") > SHORT_LIST).groupBy("id", F.col("leader").alias("other")).agg(F.first("size").alias("size"))
+
+
+def block_members(led: DataFrame, linked: DataFrame) -> DataFrame:
+    """Who is left to compare under each leader: (leader, one, two, id), a row for each two
+    blocks that the member's own is compared in. Members that are linked to the leader
+    meet only those that aren't."""
+    met = linked.select("id", "other", F.lit(True).alias("linked"))
+    members = led.join(met, ["id", "other"], "left").select("id", F.col("other").alias("leader"), "size", (F.col("linked").isNotNull() | (F.col("id") == F.col("other"))).alias("linked"))
+    needed = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_GRAMS)).cast("int")
+    blocks = members.groupBy("leader", "linked").agg(needed.alias("blocks"))
+    counts = blocks.groupBy("leader").agg(*(F.coalesce(F.max(F.when(F.col("linked") == side, F.col("blocks"))), F.lit(0)).alias(name) for name, side in (("near", True), ("far", False))))
+    dealt = members.join(counts.where("far > 0"), "leader")
+    # Blocks of members that are not linked come first, and meet each other and all the rest.
+    own = F.pmod(F.xxhash64("id"), F.when(F.col("linked"), F.col("near")).otherwise(F.col("far"))) + F.when(F.col("linked"), F.col("far")).otherwise(0)
+    against = F.sequence(F.lit(0), F.when(F.col("linked"), F.col("far")).otherwise(F.col("near") + F.col("far")) - 1)
+    rows = dealt.withColumn("block", own.cast("int")).withColumn("against", F.explode(against))
+    return rows.where("block != against").select("leader", F.least("block", "against").alias("one"), F.greatest("block", "against").alias("two"), "id")
 
 
 def gram_sets(texts: DataFrame, wanted: DataFrame, like: Similarity) -> DataFrame:
@@ -230,7 +247,7 @@ def gram_sets(texts: DataFrame, wanted: DataFrame, like: Similarity) -> DataFram
         return {"id": batch.column("id"), "grams": pa.array([shingle_set(text, like.words).tobytes() for text in text_bytes(batch)], pa.binary())}
 
     kind = texts.schema["id"].dataType.simpleString()
-    return map_columns(texts.withColumn("bit", bit), f"id {kind}, grams binary", build)
+    return map_columns(texts.withColumn("bit", bit), f"id {kind}, grams binary", build, sliced=True)
 
 
 def similar(one: np.ndarray, two: np.ndarray, like: Similarity) -> bool:
@@ -294,7 +311,7 @@ def compare_blocks(members: DataFrame, sets: DataFrame, like: Similarity) -> Dat
     return members.join(sets, "id").groupBy("leader", "one", "two").applyInArrow(compare, f"id {kind}, other {kind}")
 
 
-def linked_groups(edges: DataFrame, work: Work) -> DataFrame:
+def linked_groups(edges: DataFrame, work: WorkingTables) -> DataFrame:
     """Connected components of (id, other) links: (id, root), root being the smallest id.
 
     Every round links each node's neighbours to the smallest of them, first upwards
@@ -321,31 +338,57 @@ def linked_groups(edges: DataFrame, work: Work) -> DataFrame:
         links = work.keep(downward.unionByName(least.select("id", F.col("least").alias("root"))).distinct())
 
 
-def similar_groups(docs: DataFrame, like: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The group of every text: (id, n_shingles, component_id).
+def numbered_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Rows under numbers of their own, since ids may repeat or be NULL."""
+    return docs.select(F.monotonically_increasing_id().alias("id"), F.col(id_col).alias("name"), F.col(text_col).cast("string").alias("text"))
 
-    Texts are linked when their sets of lower-cased word n-grams (A-Z only) are at
-    least ``like.percent`` similar, and ``component_id`` is the smallest id that links
-    reach. A text with fewer words than an n-gram counts as one n-gram. NULL texts and
-    texts without words have none and stay alone. Ids must be unique and not NULL.
-    """
-    work = Work(docs.sparkSession, "similar")
-    texts = id_and_text(docs, id_col, text_col)
-    frequency = gram_frequency(texts, like.words)
-    signed = work.keep(signatures(texts, like, frequency))
+
+def similar_rows(docs: DataFrame, like: Similarity, id_col: str, text_col: str) -> DataFrame:
+    """The group of every row: (id, name, size, root). Rows go by their number in ``docs``
+    and groups by that of one of their rows."""
+    work = WorkingTables(docs.sparkSession, "similar")
+    texts = numbered_texts(docs, id_col, text_col)
+    signed = work.keep(signatures(texts, like, word_frequency(texts)))
 
     # Texts with equal sets are one from here on: the one with the smallest id.
-    classes = signed.where("size > 0").groupBy("digest").agg(F.min(F.struct("id", "size", "prefix", "ranges")).alias("of"))
+    classes = signed.where("size > 0").groupBy("digest").agg(F.min(F.struct("id", "size", "prefix", "alone", "ranges")).alias("of"))
     classes = work.keep(classes.select("digest", "of.*"))
-    shared = work.keep(by_length(work.keep(shared_lists(prefix_lists(classes.select("id", "size", "prefix")))), like))
+    shared = work.keep(by_length(work.keep(shared_lists(prefix_lists(classes.select("id", "size", "prefix", "alone")))), like))
     pairs = work.keep(suffix_filter(candidate_pairs(shared, like), classes, like))
-    blocks = work.keep(block_members(shared))
-    met = pairs.select("id").unionByName(pairs.select(F.col("other").alias("id"))).unionByName(blocks.select("id")).distinct()
+    led = work.keep(long_list_members(shared))
+    met = pairs.select("id").unionByName(pairs.select(F.col("other").alias("id"))).unionByName(led.select("id")).distinct()
     sets = work.keep(gram_sets(texts, met, like))
-    links = compare_pairs(pairs, sets, like).unionByName(compare_blocks(blocks, sets, like))
+    near = work.keep(compare_pairs(led.where("id != other").select("id", "other"), sets, like))
+    blocks = work.keep(block_members(led, near))
+    links = near.unionByName(compare_pairs(pairs, sets, like)).unionByName(compare_blocks(blocks, sets, like))
     roots = linked_groups(links, work).select(F.col("id").alias("least"), "root")
 
     members = classes.select("digest", F.col("id").alias("least"))
-    found = signed.select("id", "size", "digest").join(members, "digest", "left").join(roots, "least", "left")
-    component = F.coalesce("root", "least", "id")
-    return found.select(F.col("id").alias(id_col), F.col("size").cast("bigint").alias("n_shingles"), component.alias("component_id"))
+    found = signed.select("id", "name", "size", "digest").join(members, "digest", "left").join(roots, "least", "left")
+    return work.result(found.select("id", "name", "size", F.coalesce("root", "least", "id").alias("root")))
+
+
+def similar_groups(docs: DataFrame, like: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The group of every text: (id, n_shingles, component_id).
+
+    Texts are linked when their sets of lower-cased word n-grams (A-Z only) are at
+    least ``like.percent`` similar, and ``component_id`` is the smallest id that links
+    reach. A text with fewer words than an n-gram counts as one n-gram. NULL texts and
+    texts without words have none and stay alone.
+
+    Ids may repeat or be NULL: each row has its own text's group, and a group without any
+    id has a NULL ``component_id``. ``docs`` is read several times and must give its rows in
+    the same order each time, as a stored table does.
+    """
+    found = similar_rows(docs, like, id_col, text_col)
+    names = found.groupBy("root").agg(F.min("name").alias("component_id"))
+    return found.join(names, "root").select(F.col("name").alias(id_col), F.col("size").cast("bigint").alias("n_shingles"), "component_id")
+
+
+def keep_one_of_each_group(docs: DataFrame, like: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without near copies: of each group, the row with the smallest id
+    stays, NULL last. See ``similar_groups`` for what makes a group and for ``docs``."""
+    found = similar_rows(docs, like, id_col, text_col)
+    kept = found.groupBy("root").agg(F.min(F.struct(F.col("name").isNull(), "name", "id"))["id"].alias("id"))
+    rows, number = number_rows(docs)
+    return rows.join(kept.select(F.col("id").alias(number)), number, "left_semi").select(*docs.columns)

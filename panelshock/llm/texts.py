@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 #: Bytes hashed at a time, so that a text of any length needs bounded memory.
 BLOCK_BYTES = 1 << 20
 
+#: Bytes of a batch that are worked on at a time.
+SLICE_BYTES = 4 << 20
+
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -88,14 +91,22 @@ def shingle_set(text: bytes, size: int, lower: bool = True) -> np.ndarray:
     return np.unique(window_hashes(words, min(size, len(words)))) if len(words) else words
 
 
-def map_columns(df: DataFrame, schema: str, function: Callable[[pa.RecordBatch], dict[str, object]]) -> DataFrame:
-    """Applies a function from a batch to named columns on the executors."""
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of about SLICE_BYTES, for functions that build much from little."""
+    step = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1))
+    for start in range(0, batch.num_rows, step):
+        yield batch.slice(start, step)
+
+
+def map_columns(df: DataFrame, schema: str, function: Callable[[pa.RecordBatch], dict[str, object]], sliced: bool = False) -> DataFrame:
+    """Applies a function from a batch to named columns on the executors. If ``sliced``,
+    the function gets a large batch in parts."""
     names = [part.strip().split(" ")[0] for part in schema.split(",")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                columns = function(batch)
+            for part in slices(batch) if sliced else [batch] * bool(batch.num_rows):
+                columns = function(part)
                 yield pa.RecordBatch.from_arrays([_as_array(columns[name]) for name in names], names=names)
 
     return df.mapInArrow(run, schema)
@@ -111,6 +122,15 @@ def id_and_text(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return df.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
 
+def number_rows(df: DataFrame) -> tuple[DataFrame, str]:
+    """Adds a number per row, under a name that no column has. The same rows in the same
+    order get the same numbers again."""
+    name = "row"
+    while name in map(str.lower, df.columns):
+        name += "_"
+    return df.withColumn(name, F.monotonically_increasing_id()), name
+
+
 def text_bytes(batch: pa.RecordBatch, name: str = "text") -> Iterator[bytes]:
     """The UTF-8 bytes of each text; NULL gives no bytes."""
     for value in batch.column(name).cast(pa.large_binary()):

@@ -4,7 +4,7 @@ import re
 import pytest
 
 from panelshock.llm import similarity_join
-from panelshock.llm.similarity_join import Similarity, similar_groups
+from panelshock.llm.similarity_join import Similarity, keep_one_of_each_group, similar_groups
 from tests.llm.rows import ODD_TEXTS, documents, results
 
 
@@ -78,5 +78,23 @@ def test_chain_of_links_is_one_group(spark):
     assert {row.component_id for row in found.values()} == {0}
 
 
+def test_copies_with_repeated_and_null_ids_form_one_group(spark):
+    copy, other = "one two three four five six", "quite another text of some words"
+    ids = [None, None, 7, 7, 3, 4, 5, None]
+    texts = [copy, copy, copy, copy.upper(), copy, other, other, "a text without any id"]
+    docs = spark.createDataFrame(list(zip(ids, texts, range(8), strict=True)), "doc_id bigint, text string, kept_row int")
+    found = similar_groups(docs).collect()
+    assert len(found) == 8
+    assert {(row.doc_id, row.component_id) for row in found} == {(None, 3), (7, 3), (3, 3), (4, 4), (5, 4), (None, None)}
+    kept = keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(row.kept_row for row in kept.collect()) == [4, 5, 7]
+
+
+def test_repeated_rows_leave_one(spark):
+    docs = spark.createDataFrame([(1, "same row here")] * 9 + [(None, "")] * 2, "doc_id bigint, text string")
+    assert sorted(map(str, keep_one_of_each_group(docs).collect())) == ["Row(doc_id=1, text='same row here')"] + ["Row(doc_id=None, text='')"] * 2
+
+
 def test_empty_table(spark):
     assert similar_groups(documents(spark, ["a"]).where("false")).count() == 0

@@ -24,15 +24,12 @@ def drop_junk(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of texts that share four fifths of their five-word runs, the
     document with the smallest id."""
-    groups = similarity_join.similar_groups(docs)
-    copies = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return similarity_join.keep_one_of_each_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return decontamination.drop_leaks(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

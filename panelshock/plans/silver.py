@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelshock.config import ALLOWED_ITEMS, PRICE_ROOT, SIGNAL_ROOT
@@ -142,16 +142,30 @@ def anchor_csv_scan(rows: DataFrame) -> DataFrame:
     return joined.select("region", month.alias("month"), "anchor").where(F.col("month").isNotNull())
 
 
-def _merged_trend_rows(rows: DataFrame) -> DataFrame:
-    """Daily values and anchors merged in one pass: one row per (region, kind, date)
-    with the mean and maximum value and the row count; ``is_anchor`` tells anchor
-    rows (date is the month) from daily rows (date is the day).
+# What the daily rows of a day, or the anchor rows of a month, add up to.
+SIGNAL_PARTS = "region string, is_anchor boolean, date date, total double, given bigint, high double, rows bigint, dated boolean"
 
-    Both kinds come from one scan and one shuffle. The kind and a flag for rows
-    with a date are carried as aggregate outputs, so that selecting one kind
-    afterwards filters the merged rows instead of being pushed back into the scan.
-    Both are booleans, which keeps the aggregate a hash aggregate.
-    """
+
+def _merged(parts: DataFrame, total: Column, given: Column, high: Column, rows: Column, is_anchor: Column, dated: Column, by: str) -> DataFrame:
+    """One row per region, kind and date. The kind and a flag for rows with a date are
+    carried as aggregate outputs, so that selecting one kind afterwards filters the merged
+    rows instead of being pushed back into the scan. Both are booleans, which keeps the
+    aggregate a hash aggregate."""
+    merged = parts.groupBy("region", by, "date").agg(
+        F.sum(total).alias("total"),
+        F.sum(given).cast("bigint").alias("given"),
+        F.max(high).alias("high"),
+        F.sum(rows).cast("bigint").alias("rows"),
+        F.max(is_anchor).alias("is_anchor"),
+        F.max(dated).alias("dated"),
+    )
+    return merged.select("region", "is_anchor", "date", "total", "given", "high", "rows", "dated")
+
+
+def signal_parts(rows: DataFrame) -> DataFrame:
+    """Daily values and anchors summed up in one scan and one shuffle, as ``SIGNAL_PARTS``;
+    ``is_anchor`` tells anchor rows (date is the month) from daily rows (date is the day).
+    Parts of different files can be merged later, by :func:`merge_signal_parts`."""
     kind = F.when(paths.is_daily_export("file_path"), F.lit("daily")).when(
         paths.is_anchor_file("file_path"), F.lit("anchor")
     )
@@ -160,18 +174,15 @@ def _merged_trend_rows(rows: DataFrame) -> DataFrame:
     ).where(F.col("_kind").isNotNull())
     day = strict_iso_date("time_text", "day of a search file")
     date = F.when(F.col("_kind") == "daily", day).otherwise(month_start(day))
-    return (
-        classified.select("region", "_kind", date.alias("date"), decimal_number("value_text").alias("value"))
-        .groupBy("region", "_kind", "date")
-        .agg(
-            F.avg("value").alias("mean"),
-            F.max("value").alias("high"),
-            F.count(F.lit(1)).alias("rows"),
-            F.max(F.col("_kind") == "anchor").alias("is_anchor"),
-            F.max(F.col("date").isNotNull()).alias("dated"),
-        )
-        .select("region", "is_anchor", "date", "mean", "high", "rows", "dated")
-    )
+    parsed = classified.select("region", "_kind", date.alias("date"), decimal_number("value_text").alias("value"))
+    value = F.col("value")
+    given = F.when(value.isNotNull(), 1).otherwise(0)
+    return _merged(parsed, value, given, value, F.lit(1), F.col("_kind") == "anchor", F.col("date").isNotNull(), "_kind")
+
+
+def merge_signal_parts(parts: DataFrame) -> DataFrame:
+    """Parts of several sets of files as those of all of them."""
+    return _merged(parts.withColumn("_kind", F.col("is_anchor")), *map(F.col, ("total", "given", "high", "rows", "is_anchor", "dated")), "_kind")
 
 
 def signal_silver(rows: DataFrame, require_anchor_file: bool = True) -> DataFrame:
@@ -182,13 +193,14 @@ def signal_silver(rows: DataFrame, require_anchor_file: bool = True) -> DataFram
     signal = signal_raw * anchor / 100, not clipped. A region with daily rows but
     no anchor file fails the job (unless ``require_anchor_file`` is off, as while
     files are still arriving), as does a repeated anchor month.
-
-    Plan: one scan and one partially aggregated shuffle merge all rows per
-    (region, kind, date); the anchors reach the days through windows over the
-    merged rows (by region-month, then by region on the same partitioning), so
-    there is no join and the raw rows are read once.
     """
-    merged = _merged_trend_rows(rows).withColumn("month", month_start("date"))
+    return signal_from_parts(signal_parts(rows), require_anchor_file)
+
+
+def signal_from_parts(parts: DataFrame, require_anchor_file: bool = True) -> DataFrame:
+    """:func:`signal_silver` from merged parts. The anchors reach the days through windows
+    (by region-month, then by region on the same partitioning), so there is no join."""
+    merged = parts.withColumn("month", month_start("date")).withColumn("mean", F.try_divide("total", "given"))
     is_anchor = F.col("is_anchor")
     dated_anchor = is_anchor & F.col("dated")
     by_month = Window.partitionBy("region", "month")

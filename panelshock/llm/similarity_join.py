@@ -39,7 +39,7 @@ SHORT_LIST = 16
 
 #: Texts and n-grams in a block, and columns of the matrices at a time.
 BLOCK_TEXTS = 512
-BLOCK_GRAMS = 1 << 20
+BLOCK_GRAMS = 1 << 19
 MATRIX_COLUMNS = 2048
 
 #: N-grams per range of hashes that the suffix filter counts.
@@ -62,9 +62,8 @@ def word_frequency(texts: DataFrame) -> np.ndarray:
 
     def count(batches):
         total = np.zeros(COUNTERS, dtype=np.int64)
-        for batch in batches:
-            for text in text_bytes(batch):
-                total[np.unique(word_hashes(text, lower=True) % np.uint64(COUNTERS))] += 1
+        for text in (text for batch in batches for part in slices(batch) for text in text_bytes(part)):
+            total[np.unique(word_hashes(text, lower=True) % np.uint64(COUNTERS))] += 1
         places = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(places, pa.int32()), pa.array(total[places])], names=["counter", "texts"])
 
@@ -207,7 +206,7 @@ def suffix_filter(pairs: DataFrame, classes: DataFrame, like: Similarity) -> Dat
     one = classes.select("id", "ranges")
     two = classes.select(F.col("id").alias("other"), F.col("ranges").alias("other_ranges"))
     kind = classes.schema["id"].dataType.simpleString()
-    return map_columns(pairs.join(one, "id").join(two, "other"), f"id {kind}, other {kind}, passes boolean", check).where("passes").select("id", "other")
+    return map_columns(pairs.join(one, "id").join(two, "other"), f"id {kind}, other {kind}, passes boolean", check, sliced=True).where("passes").select("id", "other")
 
 
 def long_list_members(shared: DataFrame) -> DataFrame:
@@ -267,7 +266,7 @@ def compare_pairs(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFr
 
     others = sets.select(F.col("id").alias("other"), F.col("grams").alias("other_grams"))
     kind = sets.schema["id"].dataType.simpleString()
-    compared = map_columns(pairs.join(sets, "id").join(others, "other"), f"id {kind}, other {kind}, linked boolean", verify)
+    compared = map_columns(pairs.join(sets, "id").join(others, "other"), f"id {kind}, other {kind}, linked boolean", verify, sliced=True)
     return compared.where("linked").select("id", "other")
 
 

@@ -1,8 +1,8 @@
 """Language identification by compression.
 
-Each language gets a zstandard dictionary of raw sample text. A text compresses
-best with the dictionary that shares most of its words and endings, so the
-smallest result names the language. When the sizes lie close together, the text
+Each language gets a zstandard dictionary of raw content: the words of sample texts. A
+text compresses best with the dictionary that shares most of its words and endings, so
+the smallest result names the language. When the sizes lie close together, the text
 says too little, and the answer is marked as not confident.
 """
 
@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelshock.llm.texts import map_columns
@@ -22,16 +22,11 @@ from panelshock.llm.texts import map_columns
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 UNKNOWN = "und"
 
-#: Labelled documents and characters of each that one language's dictionary takes,
-#: and the size of the dictionary in bytes.
-SAMPLE_DOCUMENTS = 400
-SAMPLE_CHARACTERS = 2000
-DICTIONARY_BYTES = 100 << 10
+#: Labelled documents that one language's dictionary is made of, about.
+SAMPLE_DOCUMENTS = 200
 
-#: Longer texts show their language with less effort.
-SHORT_TEXT_BYTES = 2000
-SHORT_TEXT_LEVEL = 12
-LONG_TEXT_LEVEL = 3
+#: How hard zstandard looks for matches, at any length.
+LEVEL = 12
 
 
 def letters_only(text: str) -> bytes:
@@ -42,30 +37,42 @@ def letters_only(text: str) -> bytes:
 def learn_dictionaries(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
     """A dictionary per language, most frequent language first.
 
-    Takes up to SAMPLE_DOCUMENTS documents per language, spread evenly by a hash of
-    the id, so the sample doesn't grow with the corpus. Ids and labels alone decide
-    who is in it; only chosen texts are read in full. NULL labels teach nothing.
+    About SAMPLE_DOCUMENTS documents per language are taken, or all if it has fewer. A hash
+    of the id decides, with a limit that follows from the language's number of documents, so
+    no ranking is needed. Each gives all words of its whole text. A dictionary holds every
+    word once, the more documents have it the nearer to the end, where matches cost least.
+    It grows with a language's vocabulary, not with the corpus. NULL labels teach nothing,
+    and repeated rows teach no more than one.
     """
-    keys = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang")).where(F.col("lang").isNotNull())
-    sizes = {row[0]: row[1] for row in keys.groupBy("lang").count().collect()}
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = keys.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_DOCUMENTS)
-    texts = labelled.select(F.col(id_col).alias("id"), F.substring(F.col(text_col).cast("string"), 1, SAMPLE_CHARACTERS).alias("text"))
-    samples: dict[str, list[str]] = {}
-    for row in chosen.join(texts, "id").orderBy("lang", "place").select("lang", "text").collect():
-        samples.setdefault(row[0], []).append(row[1] or "")
-    by_size = sorted(samples, key=lambda lang: (-sizes[lang], lang))
-    return {lang: b" ".join(map(letters_only, samples[lang]))[:DICTIONARY_BYTES] for lang in by_size}
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
+    sizes = {row[0]: row[1] for row in rows.where(F.col("lang").isNotNull()).groupBy("lang").count().collect()}
+    if not sizes:
+        return {}
+    limits = F.create_map(*(F.lit(value) for lang, size in sizes.items() for value in (lang, SAMPLE_DOCUMENTS / size)))
+    place = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
+    chosen = rows.where(F.col("lang").isNotNull()).where(place < limits[F.col("lang")])
+
+    def words(batch: pa.RecordBatch) -> dict[str, object]:
+        found = [sorted(set(letters_only(text or "").split())) for text in batch.column("text").to_pylist()]
+        counts = pa.array(np.repeat(np.arange(len(found)), [len(one) for one in found]))
+        return {"id": batch.column("id").take(counts), "lang": batch.column("lang").take(counts), "word": pa.array([word for one in found for word in one], pa.binary())}
+
+    kind = rows.schema["id"].dataType.simpleString()
+    known = map_columns(chosen, f"id {kind}, lang string, word binary", words).distinct().groupBy("lang", "word").count()
+    vocabulary: dict[str, list[tuple[int, bytes]]] = {lang: [] for lang in sorted(sizes, key=lambda lang: (-sizes[lang], lang))}
+    for lang, word, count in known.collect():
+        vocabulary[lang].append((count, bytes(word)))
+    return {lang: b" ".join(word for _, word in sorted(found)) for lang, found in vocabulary.items()}
 
 
 @lru_cache(maxsize=4)
-def compressors(dictionaries: tuple[bytes, ...], level: int) -> list[zstandard.ZstdCompressor]:
+def compressors(dictionaries: tuple[bytes, ...]) -> list[zstandard.ZstdCompressor]:
     """One compressor per dictionary, prepared once per Python process."""
     made = []
     for content in dictionaries:
         prepared = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        prepared.precompute_compress(level=level)
-        made.append(zstandard.ZstdCompressor(level=level, dict_data=prepared, write_content_size=False))
+        prepared.precompute_compress(level=LEVEL)
+        made.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=prepared, write_content_size=False))
     return made
 
 
@@ -84,18 +91,17 @@ def predict_languages(
     frequent language is named. Texts that are NULL or have no letter are ``und``
     with score 0, and so are all texts if no language was learned.
     """
-    names, contents = list(dictionaries), tuple(content or b" " * 8 for content in dictionaries.values())
+    names, contents = list(dictionaries), tuple(content.ljust(8) for content in dictionaries.values())
 
     def predict(batch: pa.RecordBatch) -> dict[str, object]:
         found, scores = [], []
         for text in batch.column("text").to_pylist():
             letters = letters_only(text or "")
-            if not letters or not names:
+            if not names or not any(map(str.isalpha, text or "")):  # some signs count as words, such as fractions
                 found.append(UNKNOWN)
                 scores.append(0.0)
                 continue
-            level = SHORT_TEXT_LEVEL if len(letters) <= SHORT_TEXT_BYTES else LONG_TEXT_LEVEL
-            sizes = [len(c.compress(letters)) for c in compressors(contents, level)]
+            sizes = [len(c.compress(letters)) for c in compressors(contents)]
             best = int(np.argmin(sizes))
             second = min(sizes[:best] + sizes[best + 1 :], default=2 * sizes[best])
             found.append(names[best])

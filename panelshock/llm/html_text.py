@@ -2,8 +2,8 @@
 
 Every paragraph earns points for its length and its commas, less the share of
 its text that is links, and passes them to its ancestors. The container with
-most points holds the article. On a page that marks no article, all text beside
-that container is kept too, unless it is mostly links.
+most points holds the article. All text beside that container is kept too, unless it is
+mostly links.
 """
 
 from __future__ import annotations
@@ -22,16 +22,16 @@ from panelshock.llm.texts import map_columns
 #: reads past the next "<" in vain, so broken pages cost no more than sound ones.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|textarea|title|xmp|iframe|noembed|noframes)\b[^<>]*+>.*?(?:</(?P=raw)[^<>]*+>|\Z)"
+    r"|<(?P<raw>script|style|textarea|title|xmp|iframe|noembed|noframes|annotation)\b[^<>]*+>.*?(?:</(?P=raw)[^<>]*+>|\Z)"
     r"|<[!?][^<>]*+>"
     r"""|<(?P<close>/?)(?P<tag>[a-z][^\s/<>]*+)(?P<rest>[^<>"']*+(?:"[^"<]*+"[^<>"']*+|'[^'<]*+'[^<>"']*+)*+|[^<>]*+)>""",
     re.DOTALL | re.IGNORECASE,
 )
-NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+NAMES = re.compile(r"""\b(class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
 #: Elements that hold no article text.
 DROPPED = frozenset(
-    "nav footer aside form noscript template svg math canvas object embed audio video select button dialog menu head datalist fieldset".split()
+    "nav footer aside form noscript template svg canvas object embed audio video select button dialog menu head datalist fieldset".split()
 )
 #: Words in a class, id, role or label that hint at an element beside the article.
 ASIDE_WORDS = frozenset(
@@ -46,10 +46,14 @@ ASIDE_WEIGHT = 0.1
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
+    "strong sub sup time tt u var wbr nobr picture source "
+    # The parts of a formula.
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace "
+    "msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 ARTICLES = frozenset(["article", "main"])
 HEADLINES = frozenset(["h1", "h2"])
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 #: An opening tag ends an open element of these kinds, up to the nearest of the others.
 ENDS = {
     "li": (frozenset(["li"]), frozenset(["ul", "ol"])),
@@ -59,8 +63,6 @@ ENDS = {
     "td": (frozenset(["td", "th"]), frozenset(["tr", "table"])),
     "th": (frozenset(["td", "th"]), frozenset(["tr", "table"])),
 }
-#: Share of a marked article's points that a sibling needs to be kept with it.
-SIBLING_SHARE = 0.2
 #: Share of link text from which on a block or section beside the best container is dropped.
 MAX_LINK_SHARE = 0.5
 
@@ -71,22 +73,24 @@ DIVISORS = (1, 2, 6, 9, 12, 15)
 class Element:
     """A block-level element: its place in the tree, its points, whether it is dropped,
     whether its names hint at an aside, whether it lies in an article, how many articles
-    and main elements it holds, what its text is worth, and, once known, whether it is kept."""
+    and main elements it holds, and what its text is worth."""
 
-    __slots__ = ("articles", "aside", "dropped", "in_article", "kept", "mains", "parent", "points", "tag", "worth")
+    __slots__ = ("articles", "aside", "dropped", "in_article", "mains", "parent", "points", "tag", "worth")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None) -> None:
         self.tag, self.parent, self.points = tag, parent, 0.0
         self.in_article = parent is not None and (parent.in_article or parent.tag in ARTICLES)
         # An article's own header may hold its headline.
         self.dropped = parent is not None and (parent.dropped or tag in DROPPED or (tag == "header" and not self.in_article))
-        self.aside = bool(attributes) and tag not in ARTICLES and self._is_aside(attributes)
+        self.aside = bool(attributes) and tag not in ARTICLES and tag not in HEADINGS and self._is_aside(attributes)
         self.articles, self.mains = int(tag == "article" and not self.dropped), int(tag == "main" and not self.dropped)
         self.worth = 0.0
-        self.kept: bool | None = None
 
     def _is_aside(self, attributes: str) -> bool:
-        names = (re.split("[^a-z]+", name) for value in NAMES.findall(attributes) for name in value.lower().split())
+        # Sections of an article often get their id from the words of their heading.
+        own_words = self.tag == "section" and self.in_article
+        values = (value for kind, value in NAMES.findall(attributes) if not (own_words and kind.lower() == "id"))
+        names = (re.split("[^a-z]+", name) for value in values for name in value.lower().split())
         return any(ASIDE_WORDS.intersection(words) and not MODIFIERS.intersection(words) for words in names)
 
 
@@ -129,6 +133,8 @@ class Reader:
             elif tag == "br":
                 self.parts.append(" ")
             return
+        if tag == "button" and not self.open[tag] and (closing or "".join(self.parts).strip()):
+            return  # its label is part of a sentence
         self._finish()
         self.in_link = False
         if closing:
@@ -155,7 +161,6 @@ class Reader:
             self.open[self.here.tag] -= 1
             self.here = self.here.parent
 
-
     def _drop_asides(self) -> None:
         """Drops elements whose names hint at an aside. One that holds the page's article,
         or most of its text even at a lower weight, is a wrapper and stays."""
@@ -201,35 +206,14 @@ def main_text(html: str) -> str:
         while best.in_article:
             best = best.parent
 
-    kept = beside_article(reader, best) if best.tag in ARTICLES else beside_container(reader, best)
+    kept = beside_container(reader, best)
     return "\n".join(text for (_, text, _), keep in zip(reader.blocks, kept, strict=True) if keep)
 
 
-def beside_article(reader: Reader, best: Element) -> list[bool]:
-    """Which blocks belong to a marked article or to siblings with enough points."""
-    least = max(1.0, SIBLING_SHARE * best.points)
-    best.kept = True
-    reader.root.kept = False
-
-    def kept(element: Element) -> bool:
-        path = []
-        while element.kept is None:
-            path.append(element)
-            if element.parent is best.parent:
-                element.kept = element.points >= least or element.tag in HEADLINES
-                break
-            element = element.parent
-        for one in path:
-            one.kept = element.kept
-        return bool(element.kept)
-
-    return [kept(element) for element, _, _ in reader.blocks]
-
-
 def beside_container(reader: Reader, best: Element) -> list[bool]:
     """Which blocks lie in the best container, or beside it or one of its ancestors
     without being links for the most part, by themselves or as a whole section."""
-    ancestors = set()
+    ancestors = {reader.root}  # the page itself is no container that would tell anything apart
     above = best.parent
     while above is not None:
         ancestors.add(above)

@@ -44,6 +44,23 @@ def test_container_with_most_points_is_kept_with_its_siblings():
     assert main_text(page).split("\n") == [("Words, and words, " * 20).strip()] * 3 + ["short"]
 
 
+def test_headings_and_sections_named_after_their_words_are_kept():
+    page = "<main><article><h2 id='notice-period'>Notice</h2><p>Words, and words.</p><section id=related-work><h3 id=search>Search</h3><p>Text.</p></section><section id=replies class=comments><p>First!</p></section></article></main>"
+    assert main_text(page).split("\n") == ["Notice", "Words, and words.", "Search", "Text."]
+
+
+def test_text_around_an_article_is_kept():
+    menu = "<div><a href=x>One</a> <a href=y>Two</a></div>"
+    page = f"<body>{menu}<p>Before.</p><article><p>Words, and words, and more.</p></article><p>After.</p><article><p>Short.</p></article>{menu}</body>"
+    assert main_text(page).split("\n") == ["Before.", "Words, and words, and more.", "After.", "Short."]
+
+
+def test_formulas_buttons_and_pictures_stay_in_their_line():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x = 2</annotation></semantics></math>"
+    assert main_text(f"<p>See {formula} here, press <button type=button>Save</button> now.</p><button>Share</button>") == "See x=2 here, press Save now."
+    assert main_text("<p>A <picture><source srcset=x><img src=y></picture>photo, <nobr>no break</nobr>.</p>") == "A photo, no break."
+
+
 def test_broken_markup_is_read_in_little_time():
     start = time.time()
     for page in ('<p "' * 100_000, "<script " * 50_000, "<div>a," * 20_000, "<div>" * 20_000 + "</ul>" * 20_000, "<" * 100_000, "<!--" * 50_000):

@@ -8,7 +8,8 @@ must be one value in the document.
 
 Short items, items full of values, and copies in another case have few or no
 equal templates. Windows of the words themselves, whatever their case, are
-therefore joined as well. An item of fewer words than a window is one window.
+therefore joined as well. An item of fewer words than a window is one window, and only
+counts as a sentence or line of its own: "Why?" is a question, but "why" is a word.
 """
 
 from __future__ import annotations
@@ -56,16 +57,16 @@ _STOP = np.zeros(256, dtype=bool)
 _STOP[list(b".!?:\n|")] = True
 
 
-def template(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per word: its template hash, the hash of its own value, and whether it is a
-    placeholder. Case and marks don't matter. A word with a digit is a number, a
+def template(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per word: its template hash, the hash of its own value, whether it is a placeholder,
+    and whether a sentence or line ends behind it. Case and marks don't matter. A word with a digit is a number, a
     unit behind a number is a unit, and a capitalised word inside a sentence a name."""
     raw = np.frombuffer(text, dtype=np.uint8)
     kept = ~_MARK[raw]
     data = raw[kept]
     values = word_hashes(data.tobytes(), lower=True)
     if not len(values):
-        return values, values, np.zeros(0, dtype=bool)
+        return values, values, np.zeros(0, dtype=bool), np.zeros(0, dtype=bool)
     inside = ~SPACE[data]
     inside[1:] &= SPACE[data[:-1]]
     starts = np.flatnonzero(inside)
@@ -76,7 +77,7 @@ def template(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     names = _UPPER[data[starts]] & _LOWER[following] & np.append(False, stops[:-1] == 0) & ~numbers
     units = np.isin(values, UNIT_KEYS) & np.append(False, numbers[:-1])
     hashes = np.where(numbers, NUMBER, np.where(units, UNIT, np.where(names, NAME, values)))
-    return hashes, values, numbers | units | names
+    return hashes, values, numbers | units | names, np.append(stops[:-1] > 0, True)
 
 
 def template_windows(texts: DataFrame, table: np.ndarray | None = None, sizes: tuple[int, ...] = ()) -> DataFrame:
@@ -88,7 +89,7 @@ def template_windows(texts: DataFrame, table: np.ndarray | None = None, sizes: t
     def windows(batch: pa.RecordBatch) -> dict[str, object]:
         ids, hashes, places, words, slots = [], [], [], [], []
         for i, text in enumerate(text_bytes(batch)):
-            names, values, replaced = template(text)
+            names, values, replaced, ends = template(text)
             if not len(names):
                 continue
             sums = np.cumsum(np.append(0, replaced))
@@ -96,7 +97,8 @@ def template_windows(texts: DataFrame, table: np.ndarray | None = None, sizes: t
             kinds = [(window_hashes(names, WINDOW_WORDS), few, replaced)]
             for size in sizes or (min(WINDOW_WORDS, len(names)),):
                 found = window_hashes(values, size) ^ LITERAL[size]
-                kinds.append((found, np.ones(len(found), dtype=bool), np.zeros_like(replaced)))
+                whole = np.append(True, ends[:-1])[: len(found)] & ends[size - 1 :] if len(found) else np.empty(0, dtype=bool)
+                kinds.append((found, whole | (size == WINDOW_WORDS), np.zeros_like(replaced)))
             for found, usable, slotted in kinds:
                 if table is not None:
                     bits = found % np.uint64(TABLE_BITS)
@@ -144,7 +146,7 @@ def find_leaks(
     An item is found when half of its words, or twenty, lie in equal
     windows whose replaced values are consistent. ``changed_slots`` counts values
     that differ from the benchmark's: 0 for a plain copy. Items of fewer than eight
-    words are found as plain copies only. NULL texts and texts without words match
+    words are found as plain copies only, and only as whole sentences or lines. NULL texts and texts without words match
     nothing. Repeated items each get a row.
     """
     items = template_windows(id_and_text(benchmark, item_col, item_text_col))

@@ -20,7 +20,7 @@ def test_copies_and_changed_questions_are_found(spark):
 
 def test_every_item_is_found_as_a_copy(spark):
     items = [
-        "Name the capital of Peru",
+        "Name the capital of Peru.",
         "Solve 3 x + 4 y = 10 and 2 x - 5 y = 7",
         "Did Anna, Ben, Carla, Dora and Emil meet Fritz, Gina or Hugo in Rome, Paris or Oslo?",
         "Why?",
@@ -32,6 +32,11 @@ def test_every_item_is_found_as_a_copy(spark):
     assert all(row.covered_words == row.item_words for row in found.values())
 
 
+def test_short_items_match_as_whole_sentences_or_lines_only(spark):
+    texts = ["I wonder why the sky is blue today.", "He asked: why? Nobody knew", "first\nWHY\nlast", "why", "Tell me why.", "Why not?"]
+    assert set(leaks(spark, texts, ["Why?"])) == {(1, 0), (2, 0), (3, 0)}
+
+
 def test_inconsistent_values_are_no_copy(spark):
     item = "if Anna has 5 apples then Anna gives away 5 apples and how many does she keep now"
     same = item.replace("5", "7").replace("Anna", "Maria")
@@ -40,8 +45,8 @@ def test_inconsistent_values_are_no_copy(spark):
 
 
 def test_templates_ignore_case_and_marks():
-    one, _, slots = template(b"He paid 5 dollars to Tom.")
-    two, _, _ = template(b'he PAID "17" Euros, to Ann')
+    one, _, slots, _ = template(b"He paid 5 dollars to Tom.")
+    two, _, _, _ = template(b'he PAID "17" Euros, to Ann')
     assert one.tolist() == two.tolist() and slots.tolist() == [False, False, True, True, False, True]
 
 

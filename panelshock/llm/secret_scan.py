@@ -1,8 +1,9 @@
 """Secret scan with corpus-wide ownership frequency, in Spark expressions only.
 
 Strings that look like credentials are found by pattern. Whether one is worth an
-alarm shows in who else has it: a key that many owners publish is an example out
-of some manual, a key that one owner alone has may be live.
+alarm shows in who else has it: a key that many owners publish, or one owner in very many
+repositories, is an example out of some manual. A key that one owner alone has in a few
+places may be live.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelshock.session import computed_once
+
 #: Per kind: the pattern, and the group that holds the credential itself. Runs of
 #: hexadecimal digits and access keys need their full length to count. A value that
 #: is assigned to a telling name needs 12 characters, which is checked afterwards,
@@ -85,20 +88,21 @@ def scan_secrets(
     owner_col: str = "source",
     repository_col: str = "doc_id",
     max_owners: int = 1,
+    max_repositories: int = 20,
 ) -> DataFrame:
     """Secrets of every whole text, one row per document: (id, n_assign, n_access,
     n_hex, base_sha256, spans, n_live, n_shared).
 
     ``spans`` lists kind:start:end by start. Assigned values, access keys and long
     hexadecimal runs are always listed; other long mixed strings (``token``) only
-    when at most ``max_owners`` owners have them. ``n_live`` counts the listed
-    strings with so few owners, ``n_shared`` the widely copied ones. A NULL owner
+    when at most ``max_owners`` owners have them, in at most ``max_repositories`` repositories.
+    ``n_live`` counts the listed strings that so few have, ``n_shared`` the widely copied ones. A NULL owner
     counts as one owner. NULL and empty texts have no spans and zero counts.
     ``base_sha256`` digests the spans of the first three kinds. Ids may repeat or be
     NULL: each row gets the spans of its own text.
     """
-    candidates = find_candidates(docs, id_col, text_col, owner_col, repository_col)
-    live = F.col("n_owners") <= max_owners
+    candidates = computed_once(find_candidates(docs, id_col, text_col, owner_col, repository_col), "secret-candidates")
+    live = (F.col("n_owners") <= max_owners) & (F.col("n_repositories") <= max_repositories)
     order = F.array_position(F.array(*map(F.lit, PATTERNS)), F.col("kind"))
     span = F.struct("start", order.alias("order"), F.concat_ws(":", "kind", "start", "end").alias("span"))
     base = F.col("kind").isin(*BASE_KINDS)

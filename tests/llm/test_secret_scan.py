@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 
 from panelshock.llm.secret_scan import scan_secrets
@@ -37,6 +38,18 @@ def test_copied_examples_are_told_from_keys_of_one_owner(spark):
     assert [found[i].n_live for i in range(4)] == [0, 0, 1, 2]
 
 
+def test_ownership_equals_a_plain_count(spark):
+    chance = random.Random(2)
+    keys = [f"aB{i}" + "xY7" * 7 for i in range(6)]  # made up
+    rows = [(i, f"key {chance.choice(keys[: 1 + i % 6])} end", f"owner{chance.randrange(1 + i % 3)}", f"repo{chance.randrange(9)}") for i in range(60)]
+    holders = {key: {(owner, repository) for _, text, owner, repository in rows if key in text} for key in keys}
+    live = {key for key, found in holders.items() if len({owner for owner, _ in found}) <= 2 and len(found) <= 7}
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, repository string")
+    found = results(scan_secrets(docs, repository_col="repository", max_owners=2, max_repositories=7))
+    assert live and live != {key for key in keys if holders[key]}
+    assert {i: (row.n_live, row.spans != "") for i, row in found.items()} == {i: (int(text[4:-4] in live), text[4:-4] in live) for i, text, _, _ in rows}
+
+
 def test_ids_may_repeat_or_be_null(spark):
     one, two = "token = abcdef123456789 and deadbeefdeadbeef, 0123456789abcdef", "see deadbeefdeadbeef"  # made up
     rows = [(1, one, "a"), (1, one, "a"), (1, one, "b"), (1, two, "a"), (None, one, "a"), (None, two, "a"), (None, two, "a"), (None, None, "a")]

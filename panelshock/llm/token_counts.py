@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelshock.llm.byte_pairs import load_codec
 from panelshock.llm.texts import id_and_text, map_columns
+from panelshock.session import computed_once
 
 #: Lengths per block of the histogram. Sums run inside a block, and over blocks.
 BLOCK_LENGTHS = 1024
@@ -31,7 +32,8 @@ def length_histogram(docs: DataFrame, vocabulary: str, text_col: str = "text") -
         return {"n_tokens": lengths.astype(np.int64), "n_docs": counts.astype(np.int64)}
 
     counted = map_columns(id_and_text(docs, text_col, text_col).select("text"), "n_tokens bigint, n_docs bigint", count)
-    return counted.groupBy("n_tokens").agg(F.sum("n_docs").alias("n_docs"))
+    # Stored, as every answer is drawn from it: one row per length that occurs.
+    return computed_once(counted.groupBy("n_tokens").agg(F.sum("n_docs").alias("n_docs")), "token-lengths")
 
 
 def context_limits(histogram: DataFrame) -> DataFrame:

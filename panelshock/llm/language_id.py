@@ -23,10 +23,10 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 UNKNOWN = "und"
 
 #: Labelled documents that one language's dictionary is made of, about.
-SAMPLE_DOCUMENTS = 200
+SAMPLE_DOCUMENTS = 100
 
 #: How hard zstandard looks for matches, at any length.
-LEVEL = 12
+LEVEL = 5
 
 
 def letters_only(text: str) -> bytes:

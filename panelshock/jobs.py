@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelshock.plans import analytics, audits, files, gold, models, refresh, releases, reports, silver
+from panelshock.plans import alerts, analytics, audits, files, gold, history, models, refresh, releases, reports, silver
 from panelshock.session import computed_once, new_work_dir
 from panelshock.sources import layers, tables
 
@@ -159,6 +159,36 @@ def signal_forecast(spark: SparkSession, data_dir: str, root: str | None = None)
     return models.signal_forecast(_daily(spark, data_dir, root))
 
 
+# ---------------------------------------------------------------- alerts
+
+
+def suspect_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single-day prices that look like typing errors, and the region's shock index of that day with
+    and without all such prices."""
+    return alerts.suspect_prices(tables.price_cells(spark, data_dir))
+
+
+def price_anomalies(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Months in which a price grew abnormally fast for the season."""
+    return alerts.price_anomalies(_prices(spark, data_dir, root))
+
+
+def response_outlook(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Shock days whose usual rise in searches is still to come."""
+    return alerts.response_outlook(_daily(spark, data_dir, root))
+
+
+def shock_transmission(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """For each region, the other region whose shocks best announce its own, and how many days ahead."""
+    index = _daily(spark, data_dir, root) if root else gold.shock_index(_prices(spark, data_dir))
+    return alerts.shock_transmission(index)
+
+
+def signal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each region-day's search signal, with the time it was valid."""
+    return history.signal_history(tables.trend_rows(spark, data_dir), tables.landed_files(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reports
 
 

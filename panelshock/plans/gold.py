@@ -23,12 +23,16 @@ def shock_panel(prices: DataFrame, signals: DataFrame) -> DataFrame:
     )
 
 
+def shock_index(prices: DataFrame) -> DataFrame:
+    """One row per (region, day): the unweighted mean of the items' absolute shocks."""
+    return price_shocks(prices).groupBy("region", "day").agg(F.avg(F.abs("shock")).alias("shock_index"))
+
+
 def region_daily_from_prices(prices: DataFrame, signals: DataFrame) -> DataFrame:
     """The same table as ``region_daily(shock_panel(prices, signals))``, planned cheaper:
     the shocks are reduced to one row per region-day first, and the signal is joined
     to that table, which is smaller than the panel by the number of items."""
-    index = price_shocks(prices).groupBy("region", "day").agg(F.avg(F.abs("shock")).alias("shock_index"))
-    return index.join(signals.select("region", "day", "signal"), ["region", "day"], "left").select(
+    return shock_index(prices).join(signals.select("region", "day", "signal"), ["region", "day"], "left").select(
         "day", "region", "shock_index", "signal"
     )
 

@@ -3,6 +3,7 @@
 A document's letters, digits, marks and common words form two histograms. They
 are compared, by Jensen-Shannon divergence, with the mean histograms of every
 language in the corpus. A document far from all languages is no running text.
+The common words of each language are learned from the corpus itself.
 Both histograms count together, since a table or a list may be only a little odd
 in each. The fewer words a document has, the further it may lie from its language
 by chance. The shortest say too little and are never rejected by it.
@@ -15,22 +16,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelshock.llm.texts import SPACE, map_columns, slices, text_bytes, window_hashes, word_hashes
+from panelshock.llm.texts import SPACE, map_columns, slices, text_bytes, window_hashes, word_hashes, word_starts
 from panelshock.session import new_work_dir
 
 WINDOW_WORDS = 8
 SYMBOLS = b"#*$%&|<>"
 
-#: Frequent words of English, German, French and Spanish.
-COMMON_WORDS = {
-    "en": "the of and to in a is that for it was on are with as be at by this from or an he not have",
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an",
-    "fr": "de la le et les des en un du une que est pour qui dans par pas au sur ne se plus ce avec",
-    "es": "de la que el en y a los del se las por un para con no una su al lo como más pero sus",
-}
+#: How many of each language's most frequent words count as common.
+COMMON_WORDS = 24
 
 
 class QualityLimits(NamedTuple):
@@ -45,7 +41,7 @@ class QualityLimits(NamedTuple):
     min_divergence_words: int = 50
     max_character_divergence: float = 0.08
     max_divergence: float = 0.05
-    short_divergence: float = 1.0
+    short_divergence: float = 1.06
 
 
 def _character_classes() -> np.ndarray:
@@ -63,12 +59,43 @@ def _character_classes() -> np.ndarray:
 
 CLASSES = _character_classes()
 CLASS_COUNT = 8
-WORD_KEYS = np.unique([word_hashes(word.encode(), lower=True)[0] for words in COMMON_WORDS.values() for word in words.split()])
+LETTER_CLASSES = (0, 1, 6)
 
 
-def measure(text: bytes) -> tuple[int, int, int, int, int, np.ndarray, np.ndarray]:
+def common_words(docs: DataFrame, text_col: str, lang_col: str) -> np.ndarray:
+    """Sorted hashes of the most frequent words of each language, over all its documents.
+    Only words that begin with a letter count, so that the marks of tables don't.
+
+    A slice of a batch gives each of its words once, with a count. Spark adds them up before
+    the shuffle, and a few words per language reach the driver.
+    """
+    if lang_col not in docs.columns:
+        return np.empty(0, dtype=np.uint64)
+
+    def counted(batch: pa.RecordBatch) -> dict[str, object]:
+        found: dict[str, list[np.ndarray]] = {}
+        for lang, text in zip(batch.column("lang").to_pylist(), text_bytes(batch), strict=True):
+            data = np.frombuffer(text, dtype=np.uint8)
+            first = CLASSES[data[word_starts(data)]] if len(data) else data
+            found.setdefault(lang, []).append(word_hashes(text, lower=True)[np.isin(first, LETTER_CLASSES)])
+        words = {lang: np.unique(np.concatenate(hashes), return_counts=True) for lang, hashes in found.items()}
+        return {
+            "lang": pa.array(np.repeat(np.array(list(words), dtype=object), [len(keys) for keys, _ in words.values()]), pa.string()),
+            "word": np.concatenate([keys for keys, _ in words.values()]).view(np.int64),
+            "times": np.concatenate([times for _, times in words.values()]),
+        }
+
+    source = docs.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
+    counts = map_columns(source.where("lang is not null and text is not null"), "lang string, word bigint, times bigint", counted, sliced=True)
+    by_count = Window.partitionBy("lang").orderBy(F.desc("times"), "word")
+    top = counts.groupBy("lang", "word").agg(F.sum("times").alias("times")).withColumn("place", F.row_number().over(by_count))
+    keys = [row.word for row in top.where(F.col("place") <= COMMON_WORDS).select("word").distinct().collect()]
+    return np.unique(np.array(keys, dtype=np.int64).view(np.uint64))
+
+
+def measure(text: bytes, common: np.ndarray) -> tuple[int, int, int, int, int, np.ndarray, np.ndarray]:
     """Words, characters in words, symbols, repeated lines, words in repeated
-    windows, and the histograms of character classes and common words."""
+    windows, and the histograms of character classes and of the ``common`` words."""
     data = np.frombuffer(text, dtype=np.uint8)
     words = word_hashes(text)
     classes = np.bincount(CLASSES[data], minlength=CLASS_COUNT + 1)[:CLASS_COUNT]
@@ -94,18 +121,18 @@ def measure(text: bytes) -> tuple[int, int, int, int, int, np.ndarray, np.ndarra
             repeated_words = int((np.cumsum(edges)[:-1] > 0).sum())
 
     lowered = word_hashes(text, lower=True)
-    place = np.minimum(np.searchsorted(WORD_KEYS, lowered), len(WORD_KEYS) - 1)
-    common = WORD_KEYS[place] == lowered
-    counts = np.bincount(np.where(common, place, len(WORD_KEYS)), minlength=len(WORD_KEYS) + 1)
+    place = np.searchsorted(common, lowered)
+    is_common = np.append(common, np.uint64(0))[place] == lowered
+    counts = np.bincount(np.where(is_common, place, len(common)), minlength=len(common) + 1)
     return len(words), word_chars, symbols, repeated_lines, repeated_words, classes, counts
 
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def measure_all(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def measure_all(texts: Iterable[bytes], common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The counts of many texts, and their two histograms as shares."""
-    rows = [measure(text) for text in texts]
+    rows = [measure(text, common) for text in texts]
     counts = np.array([row[:5] for row in rows], dtype=np.int64)
     characters = np.array([row[5] for row in rows], dtype=float)
     words = np.array([row[6] for row in rows], dtype=float)
@@ -115,12 +142,12 @@ def measure_all(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndar
 References = dict[str, tuple[np.ndarray, np.ndarray]]
 
 
-def measure_documents(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
+def measure_documents(docs: DataFrame, common: np.ndarray, id_col: str, text_col: str, lang_col: str) -> DataFrame:
     """One narrow row per document: id, language, counts and the two histograms. A
     NULL or empty text has zero everywhere."""
 
     def measured(batch: pa.RecordBatch) -> dict[str, object]:
-        counts, characters, words = measure_all(text_bytes(batch))
+        counts, characters, words = measure_all(text_bytes(batch), common)
         return dict(zip(COUNTS, counts.T, strict=True)) | {
             "id": batch.column("id"),
             "lang": batch.column("lang"),
@@ -136,17 +163,27 @@ def measure_documents(docs: DataFrame, id_col: str, text_col: str, lang_col: str
 
 
 def language_references(measured: DataFrame, min_words: int) -> References:
-    """Mean histograms per language over all its documents of enough words. Only
-    these means reach the driver: about a hundred numbers per language."""
+    """Mean histograms per language over all its documents of enough words. A batch gives
+    its sums per language, and only the means reach the driver: a few hundred numbers per language."""
+
+    def summed(batch: pa.RecordBatch) -> dict[str, object]:
+        langs, owner = np.unique(batch.column("lang").to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
+        rows = np.hstack([batch.column(name).flatten().to_numpy().reshape(batch.num_rows, -1) for name in ("characters", "words")]).astype(float)
+        sums = np.zeros((len(langs), rows.shape[1]))
+        np.add.at(sums, owner, rows)
+        return {"lang": pa.array(langs, pa.string()), "documents": np.bincount(owner), "sums": list(sums)}
+
+    usable = measured.where(F.col("lang").isNotNull() & (F.col("n_words") >= min_words)).select("lang", "characters", "words")
+    parts = map_columns(usable, "lang string, documents bigint, sums array<double>", summed)
     means = (
-        measured.where(F.col("lang").isNotNull() & (F.col("n_words") >= min_words))
+        parts.select("lang", "documents", F.posexplode("sums").alias("place", "total"))
+        .groupBy("lang", "place")
+        .agg((F.sum("total") / F.sum("documents")).alias("mean"))
         .groupBy("lang")
-        .agg(
-            *(F.avg(F.col("characters")[i]).alias(f"c{i}") for i in range(CLASS_COUNT)),
-            *(F.avg(F.col("words")[i]).alias(f"w{i}") for i in range(len(WORD_KEYS) + 1)),
-        )
+        .agg(F.array_sort(F.collect_list(F.struct("place", "mean"))).alias("means"))
+        .select("lang", "means.mean")
     )
-    return {row[0]: (np.array(row[1 : 1 + CLASS_COUNT]), np.array(row[1 + CLASS_COUNT :])) for row in means.collect()}
+    return {row.lang: (np.array(row.mean[:CLASS_COUNT]), np.array(row.mean[CLASS_COUNT:])) for row in means.collect()}
 
 
 def divergence(rows: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -192,11 +229,12 @@ def judge_quality(
     repeated windows. ``kept`` also needs a character histogram and a common-word
     histogram that are together close to some language of the corpus.
     Documents under ``min_divergence_words`` words, and corpora without any
-    language, have no divergence (NULL) and only the base rules apply. Each text is
-    read once; the measures are written to the shared working folder in between.
+    language, have no divergence (NULL) and only the base rules apply. Texts are read
+    twice, to learn the common words and to measure; the measures are written to the
+    shared working folder.
     """
     path = new_work_dir(docs.sparkSession, "quality")
-    measured = measure_documents(docs, id_col, text_col, lang_col)
+    measured = measure_documents(docs, common_words(docs, text_col, lang_col), id_col, text_col, lang_col)
     measured.write.parquet(path)
     measured = docs.sparkSession.read.schema(measured.schema).parquet(path)
     references = language_references(measured, limits.min_divergence_words)
@@ -226,12 +264,13 @@ def keep_good_documents(
     lang_col: str = "lang",
 ) -> DataFrame:
     """The documents that ``judge_quality`` keeps, with all their columns. Texts are
-    read twice, but none of them is moved between machines."""
-    references = language_references(measure_documents(docs, id_col, text_col, lang_col), limits.min_divergence_words)
+    read three times, but none of them is moved between machines."""
+    common = common_words(docs, text_col, lang_col)
+    references = language_references(measure_documents(docs, common, id_col, text_col, lang_col), limits.min_divergence_words)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                yield part.filter(pa.array(verdicts(*measure_all(text_bytes(part, text_col)), references, limits)[1]))
+                yield part.filter(pa.array(verdicts(*measure_all(text_bytes(part, text_col), common), references, limits)[1]))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -3,7 +3,8 @@ from collections import Counter
 
 import numpy as np
 
-from panelshock.llm.quality import COMMON_WORDS, divergence, judge_quality
+from panelshock.llm.quality import COMMON_WORDS, common_words, divergence, judge_quality
+from panelshock.llm.texts import word_hashes
 from tests.llm.rows import ODD_TEXTS, documents, random_texts, results
 
 PIECES = ["a ", "bb ", "a b a b ", "\n", "# ", "$%", "one two three four five six seven eight ", "éè ", "\x0b", "x"]
@@ -45,7 +46,8 @@ def test_prose_is_kept_and_junk_is_not(spark, data_root):
 
 def test_short_tables_are_dropped(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
-    common = {word for words in COMMON_WORDS.values() for word in words.split()}
+    counts = Counter(word for row in docs.where("lang = 'en'").collect() for word in re.findall("[a-z]+", (row.text or "").lower()))
+    common = {word for word, _ in counts.most_common(COMMON_WORDS)}
     prose = docs.where("lang = 'en' and length(text) > 3000 and text not rlike '[#$%&*|]'").orderBy("doc_id").limit(20).collect()
     # Made-up tables: the rarer words of a document as cells.
     cells = [[word for word in re.findall("[A-Za-z]+", row.text) if word.lower() not in common] for row in prose]
@@ -57,5 +59,28 @@ def test_short_tables_are_dropped(spark, data_root):
     assert all(found[i].kept or found[i].base_failed for i, _, _ in cuts)
 
 
+def test_common_words_equal_a_plain_count(spark):
+    texts = ["The cat | the dog", "the | | | | end", "der Hund der", None, "", "é é é 9 9 9 9"]
+    docs = spark.createDataFrame(list(zip(texts, ["en", "en", "de", "en", None, "xx"])), "text string, lang string")
+    found = set(common_words(docs, "text", "lang").tolist())
+    assert found == {int(word_hashes(word.encode())[0]) for word in ("the", "cat", "dog", "end", "der", "hund", "é")}
+
+
+def test_tables_are_dropped_beside_a_further_language(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("lang is not null").select("doc_id", "text", "lang")
+    english = docs.where("lang = 'en' and length(text) > 1500 and text not rlike '[#$%&*|]'").orderBy("doc_id").limit(60).collect()
+    # A made-up fifth language: English with every letter moved on by nine.
+    moved = str.maketrans("abcdefghijklmnopqrstuvwxyz", "jklmnopqrstuvwxyzabcdefghi")
+    fifth = [(-1 - i, row.text.lower().translate(moved), "zz") for i, row in enumerate(english)]
+    counts = Counter(word for row in english for word in re.findall("[a-z]+", row.text.lower()))
+    common = {word for word, _ in counts.most_common(COMMON_WORDS)}
+    cells = [[word for word in re.findall("[A-Za-z]+", row.text) if word.lower() not in common] for row in english]
+    # Made-up tables: the rarer words of a document as cells.
+    tables = [(-1001 - i, " | ".join(words[:120]), "en") for i, words in enumerate(cells)]
+    found = results(judge_quality(docs.unionByName(spark.createDataFrame(fifth + tables, docs.schema))))
+    assert not any(found[i].kept for i, _, _ in tables if not found[i].base_failed)
+    assert sum(found[i].kept or found[i].base_failed for i, _, _ in fifth) >= 0.95 * len(fifth)
+
+
 def test_empty_table(spark):
     assert judge_quality(documents(spark, ["a"]).where("false")).count() == 0

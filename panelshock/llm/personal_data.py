@@ -89,9 +89,10 @@ def labelled_table(rows_per_form: int = 12, seed: int = 7) -> list[tuple[str, st
     forms = [
         ("~ write to ~ (at) mail.com ~", "---aaa-"), ("~ ~ [at] web.org, ~", "-aaa-"), ("mail: ~@ ~ . com or", "-aaaa-"),
         ("~ call (###) ###-#### ~ ~", "--cc--"), ("~ at ###-###-#### ~", "--c-"), ("tel. ### #### ~", "-cc-"), ("~ 0### ####### ~.", "-cc-"),
-        ("phone: ###-#### or ~", "-c--"), ("~ ~ ##-####-#### ~", "--c-"), ("~ (0##) #### #### ~", "-ccc-"),
+        ("phone: ###-#### or ~", "-c--"), ("~ ### ### #### ~", "-ccc-"), ("call ### ### #### ~ ~", "-ccc--"), ("~ ~ ##-####-#### ~", "--c-"), ("~ (0##) #### #### ~", "-ccc-"),
         ("~ ############# ~", "-n-"), ("~ ################ ~ ~", "-n--"), ("account ########## ~", "-n-"), ("~ ###-##-#### ~", "-n-"),
         ("iban DE## #### #### #### #### ## ~", "-nnnnnn-"), ("~ card #### #### #### #### ~", "--nnnn-"), ("~ ###############, ~", "-n-"),
+        ("~ ISBN ############# ~", "----"), ("isbn: ###-#-###-#####-# ~", "---"), ("ISBN #-###-#####-# ~ ~", "----"), ("~ 978########## ~ ~", "----"), ("~ 978-#-##-######-# ~", "---"),
         ("~ version #.# ~", "----"), ("~ License, Version #.#.", "----"), ("~ CC BY-NC #.#.", "----"), ("version #.", "--"), ("~ in #### ~ ~", "-----"),
         ("~ ## ~ and ### ~", "------"), ("~ ###.##.###.## ~", "---"), ("~ ~.##@mail#.example.com ~", "---"), ("~ +# (###) ###-#### ~", "-----"),
         ("~ #,###.## ~", "---"), ("~ ##/##/#### ~ ~", "----"), ("~ ####-##-## ~", "---"), ("~ ##:## ~", "---"), ("page ## of ###", "----"),
@@ -117,20 +118,25 @@ def shape(word: str) -> str:
 
 
 def features(words: list[str]) -> list[list[str]]:
-    """What the model sees of each word: its shape, its digits, and both neighbours."""
+    """What the model sees of each word: its shape, its digits, both neighbours, and whether
+    it is numbered like a book."""
     shapes = [shape(word) for word in words]
     digits = [sum(c in "0123456789" for c in word) for word in words]
     padded = ["<", *shapes, ">"]
+    plain = [word.lower().strip(".,:;") if not count and len(word) < 9 else "" for word, count in zip(words, digits, strict=True)]
     return [
         [
             "bias", f"s={padded[i + 1]}", f"p={padded[i]}", f"n={padded[i + 2]}", f"d={min(digits[i], 20)}",
             f"dp={min(digits[i - 1], 6) if i else 0}", f"dn={min(digits[i + 1], 6) if i + 1 < len(words) else 0}",
-            f"w={words[i].lower().strip('.,:;')}" if not digits[i] and len(words[i]) < 9 else "w",
+            f"w={plain[i]}", f"pw={plain[i - 1] if i else ''}", f"b={digits[i] == 13 and words[i].startswith(('978', '979'))}",
         ]
         for i in range(len(words))
     ]
 
 
+FEATURE_COUNT = len(features(["x"])[0])
+
+
 class WordShapeModel:
     """A linear-chain conditional random field with one label per word."""
 
@@ -152,7 +158,7 @@ class WordShapeModel:
 
     def _table(self, chains: list[list[list[str]]]) -> tuple[np.ndarray, np.ndarray]:
         lengths = np.array([len(chain) for chain in chains])
-        ids = np.full((len(chains), lengths.max(), 8), len(self.index))
+        ids = np.full((len(chains), lengths.max(), FEATURE_COUNT), len(self.index))
         for i, chain in enumerate(chains):
             for j, names in enumerate(chain):
                 ids[i, j] = [self.index.get(name, len(self.index)) for name in names]
@@ -213,9 +219,11 @@ class WordShapeModel:
 
 
 WORD = re.compile(r"\S+")
-#: Plain words around a telling one that belong to its chain, and the most words of a chain.
-CONTEXT_WORDS = 2
-CHAIN_WORDS = 400
+#: Plain words on each side of a telling one that belong to its chain: the longest reach of a learned form.
+CONTEXT_WORDS = 4
+#: Long chains are decoded in pieces of this many words. Each piece also sees the words around it,
+#: so that no form is cut.
+PIECE_WORDS, AROUND_WORDS = 400, 40
 
 
 def word_chains(text: str) -> list[list[tuple[int, int]]]:
@@ -226,28 +234,39 @@ def word_chains(text: str) -> list[list[tuple[int, int]]]:
     for i, (start, stop) in enumerate(words):
         if TELLING.search(text, start, stop):
             first = max(end, i - CONTEXT_WORDS)
-            if not chains or first > end or len(chains[-1]) > CHAIN_WORDS:
+            if not chains or first > end:
                 chains.append([])
-            chains[-1].extend(words[first : i + CONTEXT_WORDS + 1] if first >= end else [])
-            end = i + CONTEXT_WORDS + 1
+            chains[-1].extend(words[first : i + CONTEXT_WORDS + 1])
+            end = min(i + CONTEXT_WORDS + 1, len(words))
     return chains
 
 
+def label_chains(texts: list[str], chains: list[tuple[int, list[tuple[int, int]]]], model: WordShapeModel) -> list[str]:
+    """The labels of each chain, given with the place of its text."""
+    pieces, kept = [], []
+    for owner, (place, chain) in enumerate(chains):
+        for start in range(0, len(chain), PIECE_WORDS):
+            first = max(start - AROUND_WORDS, 0)
+            pieces.append([texts[place][a:b] for a, b in chain[first : start + PIECE_WORDS + AROUND_WORDS]])
+            kept.append((owner, start - first))
+    labels = [""] * len(chains)
+    for (owner, skip), found in zip(kept, model.decode(pieces), strict=True):
+        labels[owner] += found[skip : skip + PIECE_WORDS]
+    return labels
+
+
 def find_personal_data(texts: list[str], model: WordShapeModel) -> list[list[Span]]:
-    """All finds in each text, by start and kind. What the model adds never overlaps
-    what the patterns found."""
+    """All finds in each text, by start and kind. What the model finds is added unless the
+    patterns found all of it."""
     found: list[list[Span]] = []
-    chains, owners = [], []
+    chains: list[tuple[int, list[tuple[int, int]]]] = []
     for i, text in enumerate(texts):
         telling = TELLING.search(text) is not None
         found.append(base_spans(text) if telling else [])
         if telling:
-            for chain in word_chains(text):
-                chains.append(chain)
-                owners.append(i)
-    labels = model.decode([[texts[i][a:b] for a, b in chain] for i, chain in zip(owners, chains, strict=True)])
+            chains += [(i, chain) for chain in word_chains(text)]
     added: dict[int, list[Span]] = {}
-    for i, chain, marks in zip(owners, chains, labels, strict=True):
+    for (i, chain), marks in zip(chains, label_chains(texts, chains, model), strict=True):
         for run in re.finditer(r"([^-])\1*", marks):
             text = texts[i][chain[run.start()][0] : chain[run.end() - 1][1]]
             core = text.strip(".,;:!?\"'*#$%&|<>")
@@ -257,7 +276,7 @@ def find_personal_data(texts: list[str], model: WordShapeModel) -> list[list[Spa
                 added.setdefault(i, []).append(Span(start, order, KINDS[order], start + len(core)))
     for i, spans in added.items():
         base = found[i]
-        free = [span for span in spans if not any(span.start < other.end and other.start < span.end for other in base)]
+        free = [span for span in spans if not any(other.start <= span.start and span.end <= other.end for other in base)]
         found[i] = sorted(base + free)
     return found
 

@@ -231,7 +231,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
 
     source = id_and_text(docs, id_col, text_col)
     kind = source.schema["id"].dataType.simpleString()
-    return map_columns(source, f"id {kind}, n_tokens bigint, token_ids array<int>", encode).withColumnRenamed("id", id_col)
+    return map_columns(source, f"id {kind}, n_tokens bigint, token_ids array<int>", encode, sliced=True).withColumnRenamed("id", id_col)
 
 
 def round_trip_digests(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

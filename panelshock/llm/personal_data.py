@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from panelshock.llm.texts import id_and_text, map_columns
+from panelshock.llm.texts import id_and_text, map_columns, slices
 
 
 class Span(NamedTuple):
@@ -334,7 +334,8 @@ def redact_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = mask(batch)
-            yield pa.RecordBatch.from_arrays([columns[name] for name in batch.schema.names], names=batch.schema.names)
+            for part in slices(batch):
+                columns = mask(part)
+                yield pa.RecordBatch.from_arrays([columns[name] for name in part.schema.names], names=part.schema.names)
 
     return docs.mapInArrow(run, docs.schema)

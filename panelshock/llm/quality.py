@@ -159,7 +159,7 @@ def measure_documents(docs: DataFrame, common: np.ndarray, id_col: str, text_col
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), lang.cast("string").alias("lang"))
     kind = source.schema["id"].dataType.simpleString()
     counted = ", ".join(f"{name} bigint" for name in COUNTS)
-    return map_columns(source, f"id {kind}, lang string, {counted}, characters array<float>, words array<float>", measured)
+    return map_columns(source, f"id {kind}, lang string, {counted}, characters array<float>, words array<float>", measured, sliced=True)
 
 
 def language_references(measured: DataFrame, min_words: int) -> References:

@@ -27,6 +27,9 @@ SYMBOLS = b"#*$%&|<>"
 
 #: How many of each language's most frequent words count as common.
 COMMON_WORDS = 24
+#: Words rarer than one in this many of a slice aren't counted there, so a count is low by at
+#: most this share of all words. Common words are ten times as frequent.
+RARE_WORD = 5000
 
 
 class QualityLimits(NamedTuple):
@@ -66,8 +69,8 @@ def common_words(docs: DataFrame, text_col: str, lang_col: str) -> np.ndarray:
     """Sorted hashes of the most frequent words of each language, over all its documents.
     Only words that begin with a letter count, so that the marks of tables don't.
 
-    A slice of a batch gives each of its words once, with a count. Spark adds them up before
-    the shuffle, and a few words per language reach the driver.
+    A slice of a batch gives each of its words that isn't rare once, with a count. Spark adds
+    them up before the shuffle, and a few words per language reach the driver.
     """
     if lang_col not in docs.columns:
         return np.empty(0, dtype=np.uint64)
@@ -78,7 +81,11 @@ def common_words(docs: DataFrame, text_col: str, lang_col: str) -> np.ndarray:
             data = np.frombuffer(text, dtype=np.uint8)
             first = CLASSES[data[word_starts(data)]] if len(data) else data
             found.setdefault(lang, []).append(word_hashes(text, lower=True)[np.isin(first, LETTER_CLASSES)])
-        words = {lang: np.unique(np.concatenate(hashes), return_counts=True) for lang, hashes in found.items()}
+        words = {}
+        for lang, hashes in found.items():
+            keys, times = np.unique(np.concatenate(hashes), return_counts=True)
+            frequent = times * RARE_WORD >= times.sum()
+            words[lang] = keys[frequent], times[frequent]
         return {
             "lang": pa.array(np.repeat(np.array(list(words), dtype=object), [len(keys) for keys, _ in words.values()]), pa.string()),
             "word": np.concatenate([keys for keys, _ in words.values()]).view(np.int64),

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 #: Bytes hashed at a time, so that a text of any length needs bounded memory.
 BLOCK_BYTES = 1 << 20
 
+#: Rows that Spark hands to Python at a time. Its own default of 10,000 takes hundreds of
+#: megabytes on both sides when texts are long.
+BATCH_ROWS = 1000
+
 #: Bytes of a batch that are worked on at a time.
 SLICE_BYTES = 4 << 20
 
@@ -98,9 +102,17 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, step)
 
 
+def use_small_batches(df: DataFrame) -> None:
+    """Sets the session's rows per batch to BATCH_ROWS, unless it is lower already."""
+    setting, conf = "spark.sql.execution.arrow.maxRecordsPerBatch", df.sparkSession.conf
+    if not 0 < int(conf.get(setting)) <= BATCH_ROWS:
+        conf.set(setting, str(BATCH_ROWS))
+
+
 def map_columns(df: DataFrame, schema: str, function: Callable[[pa.RecordBatch], dict[str, object]], sliced: bool = False) -> DataFrame:
     """Applies a function from a batch to named columns on the executors. If ``sliced``,
-    the function gets a large batch in parts."""
+    the function gets a large batch in parts. Lowers the session's rows per batch."""
+    use_small_batches(df)
     names = [part.strip().split(" ")[0] for part in schema.split(",")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -62,6 +62,13 @@ def test_leader_runs_ahead_in_any_tiling(spark):
     assert {name: row[:3] for name, row in tiled.items()} == {name: row[:3] for name, row in whole.items()}
 
 
+def test_series_are_not_copied_for_their_partners(spark):
+    index = _index(spark, {f"r{i}": [0.0, i % 3, 0, 1, i] for i in range(40)})
+    plan = best_leaders(index, "region", "shock_index", 3, tile_series=4)._jdf.queryExecution().optimizedPlan().toString()
+    # Ten tiles meet in a product of stored tables. Nothing multiplies rows before a shuffle.
+    assert "Join Cross" in plan and "Generate" not in plan
+
+
 def test_equal_leaders_and_regions_without_any(spark):
     wave = [0, 0, 1, 0, 0, 0, 2, 0, 0, 0, 1, 0]
     found = {r.region: (r.leader, r.lead_days) for r in alerts.shock_transmission(_index(spark, {"c": wave, "b": wave, "a": [0, *wave], "flat": [None] * 12})).collect()}

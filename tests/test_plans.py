@@ -1,9 +1,11 @@
 """Plan shapes: the core jobs stay in the JVM, never gather all rows into one
 partition, and keep their shuffle counts fixed whatever the data."""
 
+import re
+
 import pytest
 
-from panelshock import jobs
+from panelshock import jobs, session
 
 
 def _plan(df) -> str:
@@ -27,6 +29,15 @@ def test_price_panel_is_one_shuffle(spark, data_root):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_tasks_follow_the_number_of_cells(spark, data_root, monkeypatch):
+    def tasks():
+        return int(re.search(r"hashpartitioning\(region#\d+, (\d+)\)", _plan(jobs.price_silver(spark, f"{data_root}/sf0.01")))[1])
+
+    few = tasks()
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1_000)
+    assert tasks() > 10 * few
+
+
 def test_lag_sweep_adds_one_shuffle(spark, data_root):
     daily = _plan(jobs.region_daily(spark, f"{data_root}/sf0.01"))
     profile = _plan(jobs.lag_profile(spark, f"{data_root}/sf0.01"))

@@ -73,13 +73,16 @@ def unparsed_price_cells(cells: DataFrame, items: Sequence[str] = ALLOWED_ITEMS)
 def duplicate_price_keys(cells: DataFrame, items: Sequence[str] = ALLOWED_ITEMS) -> DataFrame:
     """(region, item, day) keys given by two or more kept cells; empty exactly when the
     price job can run. prices_differ treats NULL as a value of its own."""
+    # One distinct count needs no copies of the rows, which two would.
     grouped = kept_price_cells(cells, items).groupBy("region", "item", "day").agg(
         F.count(F.lit(1)).alias("cells"),
         F.countDistinct("file_name").alias("files"),
-        F.countDistinct("price").alias("_values"),
+        F.min("price").alias("_lowest"),
+        F.max("price").alias("_highest"),
         F.count("price").alias("_priced"),
     )
-    differ = (F.col("_values") > 1) | ((F.col("_values") == 1) & (F.col("_priced") < F.col("cells")))
+    some_priced = (F.col("_priced") > 0) & (F.col("_priced") < F.col("cells"))
+    differ = some_priced | F.coalesce(F.col("_lowest") < F.col("_highest"), F.lit(False))
     return grouped.where(F.col("cells") > 1).select(
         "region", "item", "day", "cells", "files", differ.alias("prices_differ")
     )

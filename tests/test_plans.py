@@ -38,6 +38,11 @@ def test_tasks_follow_the_number_of_cells(spark, data_root, monkeypatch):
     assert tasks() > 10 * few
 
 
+def test_duplicate_audit_does_not_copy_its_cells(spark, data_root):
+    plan = _plan(jobs.duplicate_price_keys(spark, f"{data_root}/sf0.01"))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Expand" not in plan
+
+
 def test_lag_sweep_adds_one_shuffle(spark, data_root):
     daily = _plan(jobs.region_daily(spark, f"{data_root}/sf0.01"))
     profile = _plan(jobs.lag_profile(spark, f"{data_root}/sf0.01"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelshock.operators.series import relative_change
+from panelshock.operators.series import densify, relative_change
 from panelshock.plans.silver import SERIES_KEYS
 
 
@@ -15,12 +15,22 @@ def price_shocks(prices: DataFrame) -> DataFrame:
     return relative_change(prices, SERIES_KEYS, "price", "shock")
 
 
+def with_signal(panel: DataFrame, signals: DataFrame) -> DataFrame:
+    """Adds the region's same-day signal, NULL if there is none.
+
+    A region's signals are joined as one array of days, bounded by the calendar. So a panel
+    that lies by region stays where it is, which a join by region and day would shuffle.
+    """
+    days = densify(signals.select("region", "day", "signal"), ["region"], "signal")
+    in_order = F.sort_array(F.collect_list(F.struct("day", "signal")))
+    series = days.groupBy("region").agg(F.min("day").alias("_first"), in_order.alias("_days")).select("region", "_first", F.col("_days.signal").alias("_signals"))
+    return panel.join(series, "region", "left").withColumn("signal", F.get("_signals", F.datediff("day", "_first"))).drop("_first", "_signals")
+
+
 def shock_panel(prices: DataFrame, signals: DataFrame) -> DataFrame:
     """One row per price panel row with its shock and the region's same-day signal.
     Days with a signal but no price are dropped."""
-    return price_shocks(prices).join(signals.select("region", "day", "signal"), ["region", "day"], "left").select(
-        "day", "region", "item", "price", "shock", "signal"
-    )
+    return with_signal(price_shocks(prices), signals).select("day", "region", "item", "price", "shock", "signal")
 
 
 def shock_index(prices: DataFrame) -> DataFrame:

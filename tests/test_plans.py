@@ -43,6 +43,11 @@ def test_duplicate_audit_does_not_copy_its_cells(spark, data_root):
     assert plan.count("Exchange hashpartitioning") == 1 and "Expand" not in plan
 
 
+def test_panel_is_not_shuffled_again_for_its_signal(spark, data_root):
+    plan = _plan(jobs.item_lag_profile(spark, f"{data_root}/sf0.01"))
+    assert not re.search(r"hashpartitioning\(region#\d+, (day|item)#", plan)
+
+
 def test_lag_sweep_adds_one_shuffle(spark, data_root):
     daily = _plan(jobs.region_daily(spark, f"{data_root}/sf0.01"))
     profile = _plan(jobs.lag_profile(spark, f"{data_root}/sf0.01"))

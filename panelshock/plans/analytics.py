@@ -22,6 +22,9 @@ from panelshock.session import computed_once
 def _lag_correlations(
     df: DataFrame, keys: Sequence[str], x: str, y: str, max_lag: int, nulls: str = "zero"
 ) -> DataFrame:
+    if list(keys) == ["region"]:
+        # In tasks of their own, the leads start when the memory of the price windows is free.
+        df = df.repartition("region")
     pairs = lead_pairs(df, keys, x, y, max_lag)
     if nulls == "zero":
         aggs = [pearson_or_zero(zero_filled(x), zero_filled(y)).alias("correlation")]

@@ -29,7 +29,7 @@ def _prices(spark: SparkSession, data_dir: str, root: str | None = None) -> Data
 
 
 def _signals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    return layers.read_table(spark, root, "signal_silver") if root else silver.signal_silver(tables.trend_rows(spark, data_dir))
+    return by_region(layers.read_table(spark, root, "signal_silver")) if root else silver.signal_silver(tables.trend_rows(spark, data_dir))
 
 
 def _panel(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def _panel(spark: SparkSession, data_dir: str, root: str | None = None) -> DataF
 
 def _daily(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     if root:
-        return layers.read_table(spark, root, "region_daily")
+        return by_region(layers.read_table(spark, root, "region_daily"))
     return gold.region_daily_from_prices(_prices(spark, data_dir), _signals(spark, data_dir))
 
 

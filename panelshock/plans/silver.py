@@ -167,7 +167,8 @@ def _merged(parts: DataFrame, total: Column, given: Column, high: Column, rows:
 def signal_parts(rows: DataFrame) -> DataFrame:
     """Daily values and anchors summed up in one scan and one shuffle, as ``SIGNAL_PARTS``;
     ``is_anchor`` tells anchor rows (date is the month) from daily rows (date is the day).
-    Parts of different files can be merged later, by :func:`merge_signal_parts`."""
+    Parts of different files can be merged later, by :func:`merge_signal_parts`. A region's
+    parts lie in one partition, which later windows and joins by region build on."""
     kind = F.when(paths.is_daily_export("file_path"), F.lit("daily")).when(
         paths.is_anchor_file("file_path"), F.lit("anchor")
     )
@@ -176,7 +177,7 @@ def signal_parts(rows: DataFrame) -> DataFrame:
     ).where(F.col("_kind").isNotNull())
     day = strict_iso_date("time_text", "day of a search file")
     date = F.when(F.col("_kind") == "daily", day).otherwise(month_start(day))
-    parsed = classified.select("region", "_kind", date.alias("date"), decimal_number("value_text").alias("value"))
+    parsed = by_region(classified, rows).select("region", "_kind", date.alias("date"), decimal_number("value_text").alias("value"))
     value = F.col("value")
     given = F.when(value.isNotNull(), 1).otherwise(0)
     return _merged(parsed, value, given, value, F.lit(1), F.col("_kind") == "anchor", F.col("date").isNotNull(), "_kind")
@@ -184,7 +185,7 @@ def signal_parts(rows: DataFrame) -> DataFrame:
 
 def merge_signal_parts(parts: DataFrame) -> DataFrame:
     """Parts of several sets of files as those of all of them."""
-    return _merged(parts.withColumn("_kind", F.col("is_anchor")), *map(F.col, ("total", "given", "high", "rows", "is_anchor", "dated")), "_kind")
+    return _merged(by_region(parts).withColumn("_kind", F.col("is_anchor")), *map(F.col, ("total", "given", "high", "rows", "is_anchor", "dated")), "_kind")
 
 
 def signal_silver(rows: DataFrame, require_anchor_file: bool = True) -> DataFrame:
@@ -205,19 +206,19 @@ def signal_from_parts(parts: DataFrame, require_anchor_file: bool = True) -> Dat
     merged = parts.withColumn("month", month_start("date")).withColumn("mean", F.try_divide("total", "given"))
     is_anchor = F.col("is_anchor")
     dated_anchor = is_anchor & F.col("dated")
-    by_month = Window.partitionBy("region", "month")
-    by_region = Window.partitionBy("region")
+    of_month = Window.partitionBy("region", "month")
+    of_region = Window.partitionBy("region")
     repeated = F.raise_error(
         F.concat(F.lit("repeated anchor month: "), F.col("region"), F.lit(" "), F.col("month").cast("string"))
     )
     # The repeat check runs inside a window aggregate over all of the region's merged
     # rows, anchors included, and feeds the anchor column, so it is neither pruned
     # nor skipped for months that have no daily rows.
-    region_checked = F.max(F.when(dated_anchor & (F.col("rows") > 1), repeated).otherwise(F.lit(False))).over(by_region)
+    region_checked = F.max(F.when(dated_anchor & (F.col("rows") > 1), repeated).otherwise(F.lit(False))).over(of_region)
     anchored = merged.select(
         "*",
-        F.max(F.when(dated_anchor, F.col("high"))).over(by_month).alias("_anchor"),
-        F.max(is_anchor).over(by_region).alias("_has_anchor"),
+        F.max(F.when(dated_anchor, F.col("high"))).over(of_month).alias("_anchor"),
+        F.max(is_anchor).over(of_region).alias("_has_anchor"),
         region_checked.alias("_repeated"),
     ).withColumn("anchor", F.when(F.col("_repeated"), F.lit(None)).otherwise(F.col("_anchor")))
     days = anchored.where(~F.col("is_anchor") & F.col("dated"))

@@ -48,6 +48,24 @@ def test_panel_is_not_shuffled_again_for_its_signal(spark, data_root):
     assert not re.search(r"hashpartitioning\(region#\d+, (day|item)#", plan)
 
 
+@pytest.fixture
+def many_signals(spark):
+    """Settings as with signals too many to broadcast, and more partitions than the panel has."""
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "999"}
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("name", ["item_lag_profile", "shock_panel"])
+def test_prices_stay_in_place_for_their_signal(spark, data_root, many_signals, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.01"))
+    assert not re.search(r"hashpartitioning\(region#\d+, (999\), ENSURE|day#)", plan)
+
+
 def test_lag_sweep_adds_one_shuffle(spark, data_root):
     daily = _plan(jobs.region_daily(spark, f"{data_root}/sf0.01"))
     profile = _plan(jobs.lag_profile(spark, f"{data_root}/sf0.01"))

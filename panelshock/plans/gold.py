@@ -41,10 +41,9 @@ def shock_index(prices: DataFrame) -> DataFrame:
 def region_daily_from_prices(prices: DataFrame, signals: DataFrame) -> DataFrame:
     """The same table as ``region_daily(shock_panel(prices, signals))``, planned cheaper:
     the shocks are reduced to one row per region-day first, and the signal is joined
-    to that table, which is smaller than the panel by the number of items."""
-    return shock_index(prices).join(signals.select("region", "day", "signal"), ["region", "day"], "left").select(
-        "day", "region", "shock_index", "signal"
-    )
+    to that table, which is smaller than the panel by the number of items. Like the prices,
+    its rows lie by region."""
+    return with_signal(shock_index(prices), signals).select("day", "region", "shock_index", "signal")
 
 
 def region_daily(panel: DataFrame) -> DataFrame:

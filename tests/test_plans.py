@@ -60,7 +60,7 @@ def many_signals(spark):
         spark.conf.set(name, value)
 
 
-@pytest.mark.parametrize("name", ["item_lag_profile", "shock_panel", "shock_threshold", "approx_shock_quantiles", "signal_forecast", "region_volatility", "best_lag", "lag_profile_pairwise", "lag_regression"])
+@pytest.mark.parametrize("name", ["item_lag_profile", "shock_panel", "shock_threshold", "approx_shock_quantiles", "signal_forecast", "region_volatility", "best_lag", "lag_profile_pairwise", "lag_regression", "lag_significance"])
 def test_prices_stay_in_place_for_their_signal(spark, data_root, many_signals, name):
     plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.01"))
     assert not re.search(r"hashpartitioning\(region#\d+, (999\), ENSURE|day#)", plan)

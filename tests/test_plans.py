@@ -38,6 +38,18 @@ def test_tasks_follow_the_number_of_cells(spark, data_root, monkeypatch):
     assert tasks() > 10 * few
 
 
+def test_reading_tasks_are_kept_small(spark, data_root):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        for given, used in (("128m", str(session.SPLIT_BYTES)), ("1m", "1m")):
+            spark.conf.set(setting, given)
+            jobs.price_silver(spark, f"{data_root}/sf0.01")
+            assert spark.conf.get(setting) == used
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_duplicate_audit_does_not_copy_its_cells(spark, data_root):
     plan = _plan(jobs.duplicate_price_keys(spark, f"{data_root}/sf0.01"))
     assert plan.count("Exchange hashpartitioning") == 1 and "Expand" not in plan

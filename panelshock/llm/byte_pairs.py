@@ -29,11 +29,15 @@ from panelshock.llm.texts import id_and_text, map_columns
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
-#: Words whose ids a Python worker remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose ids a Python worker remembers; beyond it, only those that just came up again
+#: stay. Most words of a corpus are rare, and workers keep their memory between jobs.
+REMEMBERED_WORDS = 100_000
 
-#: Words that are held in memory and encoded together.
-WORDS_AT_ONCE = 1_000_000
+#: Words that are held in memory together.
+WORDS_AT_ONCE = 300_000
+
+#: New words that are encoded through one index. It takes a few hundred bytes a word.
+WORDS_PER_INDEX = 30_000
 
 #: Unicode white space, as the split of text into words sees it.
 BLANK = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
@@ -124,13 +128,16 @@ class BytePairCodec:
                     yield words
 
     def _encode_words(self, held: list[tuple[int, list[str]]], encoded: list[list[bytes]]) -> None:
+        distinct = set().union(*(words for _, words in held))
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = set().union(*(words for _, words in held)).difference(self.known)
+            self.known = {word: self.known[word] for word in distinct.intersection(self.known)}
+        new = distinct.difference(self.known)
         for token in new & self.special.keys():
             self.known[token] = self.special[token].to_bytes(4, "little")
-        if plain := list(new.difference(self.special)):
-            self.known.update(zip(plain, self.encode_distinct(plain), strict=True))
+        plain = list(new.difference(self.special))
+        for start in range(0, len(plain), WORDS_PER_INDEX):
+            part = plain[start : start + WORDS_PER_INDEX]
+            self.known.update(zip(part, self.encode_distinct(part), strict=True))
         for i, words in held:
             encoded[i].append(b"".join(map(self.known.__getitem__, words)))
 

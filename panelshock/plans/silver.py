@@ -26,6 +26,10 @@ from panelshock.session import by_region
 
 SERIES_KEYS = ("region", "item")
 
+#: Search rows that one task gets, on average. It merges them and then sorts them for three
+#: windows, so that each takes several times the memory of a price cell.
+SEARCH_ROWS_PER_TASK = 250_000
+
 
 # ---------------------------------------------------------------- prices
 
@@ -177,7 +181,7 @@ def signal_parts(rows: DataFrame) -> DataFrame:
     ).where(F.col("_kind").isNotNull())
     day = strict_iso_date("time_text", "day of a search file")
     date = F.when(F.col("_kind") == "daily", day).otherwise(month_start(day))
-    parsed = by_region(classified, rows).select("region", "_kind", date.alias("date"), decimal_number("value_text").alias("value"))
+    parsed = by_region(classified, rows, SEARCH_ROWS_PER_TASK).select("region", "_kind", date.alias("date"), decimal_number("value_text").alias("value"))
     value = F.col("value")
     given = F.when(value.isNotNull(), 1).otherwise(0)
     return _merged(parsed, value, given, value, F.lit(1), F.col("_kind") == "anchor", F.col("date").isNotNull(), "_kind")
@@ -185,7 +189,7 @@ def signal_parts(rows: DataFrame) -> DataFrame:
 
 def merge_signal_parts(parts: DataFrame) -> DataFrame:
     """Parts of several sets of files as those of all of them."""
-    return _merged(by_region(parts).withColumn("_kind", F.col("is_anchor")), *map(F.col, ("total", "given", "high", "rows", "is_anchor", "dated")), "_kind")
+    return _merged(by_region(parts, rows_per_task=SEARCH_ROWS_PER_TASK).withColumn("_kind", F.col("is_anchor")), *map(F.col, ("total", "given", "high", "rows", "is_anchor", "dated")), "_kind")
 
 
 def signal_silver(rows: DataFrame, require_anchor_file: bool = True) -> DataFrame:

@@ -6,6 +6,8 @@ import re
 import pytest
 
 from panelshock import jobs, session
+from panelshock.plans import silver
+from panelshock.sources import tables
 
 
 def _plan(df) -> str:
@@ -84,6 +86,13 @@ def test_lag_sweep_adds_one_shuffle(spark, data_root):
     assert profile.count("Exchange hashpartitioning") == daily.count("Exchange hashpartitioning") + 1
 
 
+def test_search_rows_come_in_smaller_tasks(spark, data_root, monkeypatch):
+    monkeypatch.setattr(silver, "SEARCH_ROWS_PER_TASK", 100)
+    rows = tables.trend_rows(spark, f"{data_root}/sf0.01")
+    plan = _plan(silver.signal_silver(rows))
+    assert int(re.search(r"hashpartitioning\(region#\d+, (\d+)\)", plan)[1]) == -(-rows.count() // 100)
+
+
 def test_top_k_reports_keep_only_k_rows_per_task(spark, data_root):
     plan = _plan(jobs.top_shock_days(spark, f"{data_root}/sf0.01"))
     assert "TakeOrderedAndProject" in plan

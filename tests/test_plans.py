@@ -83,7 +83,8 @@ def test_prices_stay_in_place_for_their_signal(spark, data_root, many_signals, n
 def test_lag_sweep_adds_one_shuffle(spark, data_root):
     daily = _plan(jobs.region_daily(spark, f"{data_root}/sf0.01"))
     profile = _plan(jobs.lag_profile(spark, f"{data_root}/sf0.01"))
-    assert profile.count("Exchange hashpartitioning") == daily.count("Exchange hashpartitioning") + 1
+    # The region-days stay where they are. Dealt anew, they'd come in partitions sized by bytes, of millions of rows each.
+    assert profile.count("Exchange hashpartitioning") == daily.count("Exchange hashpartitioning")
 
 
 def test_search_rows_come_in_smaller_tasks(spark, data_root, monkeypatch):

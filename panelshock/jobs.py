@@ -303,7 +303,7 @@ def dashboard_feeds(spark: SparkSession, data_dir: str, root: str | None = None)
     panel = _panel(spark, data_dir, root)
     daily = computed_once(gold.region_daily(panel), "region-daily")
     return reports.dashboard_feeds(
-        analytics.best_lag(analytics.lag_profile(daily)),
+        analytics.best_lag(analytics.lag_profile(by_region(daily))),
         analytics.item_correlation(panel),
         analytics.shock_summary(daily),
     )

@@ -94,6 +94,12 @@ def test_search_rows_come_in_smaller_tasks(spark, data_root, monkeypatch):
     assert int(re.search(r"hashpartitioning\(region#\d+, (\d+)\)", plan)[1]) == -(-rows.count() // 100)
 
 
+def test_rows_of_given_files_stay_in_place(spark, data_root, many_signals):
+    files = spark.createDataFrame([("a", "a.xlsx")], "region string, file_name string")
+    plan = _plan(silver.price_silver(tables.price_cells(spark, f"{data_root}/sf0.01"), files=files))
+    assert "hashpartitioning(file" not in plan and plan.count("hashpartitioning(region") <= 3
+
+
 def test_top_k_reports_keep_only_k_rows_per_task(spark, data_root):
     plan = _plan(jobs.top_shock_days(spark, f"{data_root}/sf0.01"))
     assert "TakeOrderedAndProject" in plan
